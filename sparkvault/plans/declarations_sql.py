@@ -44,25 +44,33 @@ _ORDER = ("coalesce(income_id, -1), coalesce(own_id, -1), coalesce(use_id, -1),
           "coalesce(car_id, -1)")
 LOAD_DATE = "TIMESTAMP '2024-01-01 00:00:00'"
 
+
+def feeds_cte(where: str = "") -> str:
+    """The four feeds, optionally restricted by a condition on their rows."""
+    return ",\n".join(f"{alias} AS (SELECT * FROM {table} {where})" for alias, table in
+                      (("own_f", "own_realty"), ("use_f", "use_realty"),
+                       ("cars_f", "cars"), ("inc_f", "incomes")))
+
+
 # Owned x used x cars per member, null-safe full outer joins.
-ASSETS_CTE = f"""
+ASSETS_BODY = f"""
 ou AS (
   SELECT {_keys('o', 'u', _K6)},
          o.own_id, o.type, o.own_type, o.meters, o.country,
          o.published_at AS own_published_at,
          u.use_id, u.use_type, u.use_meters, u.use_country,
          u.published_at AS use_published_at
-  FROM own_realty o FULL OUTER JOIN use_realty u ON {_on('o', 'u', _K6)}
+  FROM own_f o FULL OUTER JOIN use_f u ON {_on('o', 'u', _K6)}
 ),
 ouc AS (
   SELECT {_keys('a', 'c', _K6)},
          a.own_id, a.type, a.own_type, a.meters, a.country, a.own_published_at,
          a.use_id, a.use_type, a.use_meters, a.use_country, a.use_published_at,
          c.car_id, c.car, c.car_brands, c.published_at AS car_published_at
-  FROM ou a FULL OUTER JOIN cars c ON {_on('a', 'c', _K6)}
+  FROM ou a FULL OUTER JOIN cars_f c ON {_on('a', 'c', _K6)}
 )"""
 
-WIDE_CTE = ASSETS_CTE + f""",
+WIDE_BODY = ASSETS_BODY + f""",
 wide AS (
   SELECT {_keys('a', 'i', _K5)}, a.family,
          a.own_id, a.type, a.own_type, a.meters, a.country, a.own_published_at,
@@ -72,11 +80,11 @@ wide AS (
          i.position_group, i.gender, i.married, i.children, i.extra, i.coef,
          {', '.join('i.' + m for m in _MEASURES)},
          i.published_at AS income_published_at
-  FROM ouc a FULL OUTER JOIN incomes i ON {_on('a', 'i', _K5)}
+  FROM ouc a FULL OUTER JOIN inc_f i ON {_on('a', 'i', _K5)}
 )"""
 
 # Wide rows with hashes, then the ten vault tables.
-VAULT_CTE = WIDE_CTE + f""",
+VAULT_BODY = WIDE_BODY + f""",
 staged AS (
   SELECT *,
          {_PERSON_BK} AS person_business_key,
@@ -150,7 +158,7 @@ _AREA = ("CASE WHEN regexp_full_match({c}, '([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
 
 # The mart written as the source system's view: join everything, then group.
 # DuckDB decorrelates the latest-version subqueries itself.
-MART_CTE = VAULT_CTE + f""",
+MART_BODY = VAULT_BODY + f""",
 mart AS (
   SELECT d.declaration_hash, p.person_hash, sd.year, sp.name,
          sp.state_agency_short AS ministry, sp.position, sp.gender, sp.married,
@@ -200,6 +208,19 @@ mart AS (
            d.load_date
 )"""
 
+ASSETS_CTE = feeds_cte() + "," + ASSETS_BODY
+WIDE_CTE = feeds_cte() + "," + WIDE_BODY
+VAULT_CTE = feeds_cte() + "," + VAULT_BODY
+MART_CTE = feeds_cte() + "," + MART_BODY
+
+
+def mart_cte_as_of(moment: str, inclusive: bool = True) -> str:
+    """The mart's CTEs over feed records published by ``moment`` (SQL literal)."""
+    op = "<=" if inclusive else "<"
+    return (feeds_cte(f"WHERE published_at IS NOT NULL AND published_at {op} {moment}")
+            + "," + MART_BODY)
+
+
 _WIDE_COLS = ("year, state_agency, name, position, position_standard, family, own_id, "
               "type, own_type, meters, country, own_published_at, use_id, use_type, "
               "use_meters, use_country, use_published_at, car_id, car, car_brands, "
@@ -248,3 +269,6 @@ VAULT_S_ASSET_USE_REALTY_SQL = vault_table_sql("s_asset_use_realty")
 VAULT_S_ASSET_CAR_SQL = vault_table_sql("s_asset_car")
 VAULT_L_PERSON_DECLARATION_SQL = vault_table_sql("l_person_declaration")
 VAULT_L_DECLARATION_ASSET_SQL = vault_table_sql("l_declaration_asset")
+
+_AS_OF_2022 = "TIMESTAMP '2022-01-01 00:00:00'"
+POINT_IN_TIME_MART_SQL = f"WITH {mart_cte_as_of(_AS_OF_2022)} SELECT * FROM mart"
