@@ -141,17 +141,23 @@ def build_vault(spark: SparkSession, root: str, target: str | None = None,
     """Write the ten vault tables as Parquet folders and report their row counts.
 
     Each table replaces ``<target>/<table>``; rerunning with the same inputs
-    gives identical contents.  Returns (table_name, row_count), counted from
-    the written files.
+    gives identical contents.  The ten independent writes run as concurrent
+    jobs over the one materialised staging table.  Returns (table_name,
+    row_count), counted from the written files.
     """
     target = (target or vault_folder(spark)).rstrip("/")
     staged = materialize(D.stage_wide(D.wide_table(spark, root), load_date, source))
     tables = D.build_vault(None, staged=staged)
-    rows = []
-    for name in D.VAULT_TABLES:
-        tables[name].write.mode("overwrite").parquet(f"{target}/{name}")
-        rows.append((name, spark.read.parquet(f"{target}/{name}").count()))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+    def write(name):
+        def run():
+            tables[name].write.mode("overwrite").parquet(f"{target}/{name}")
+            return spark.read.parquet(f"{target}/{name}").count()
+        return run
+
+    counts = C.run_concurrently([write(n) for n in D.VAULT_TABLES])
+    return spark.createDataFrame(list(zip(D.VAULT_TABLES, counts)),
+                                 "table_name string, row_count bigint")
 
 
 # --- the mart ------------------------------------------------------------
