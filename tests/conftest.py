@@ -36,5 +36,5 @@ def small_root():
 
 @pytest.fixture(scope="session")
 def odd_root():
-    return os.path.join(data_dir(), "..", "odd") if not os.path.isdir(
-        os.path.join(data_dir(), "odd")) else os.path.join(data_dir(), "odd")
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_dir(), "odd")
