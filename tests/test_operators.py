@@ -135,3 +135,24 @@ def test_quality_checks_find_damage(spark):
     assert nn[("s_person", "person_hash")] == 1
     assert nn[("l_person_declaration", "declaration_hash")] == 1
     assert nn[("h_person", "person_hash")] == 0
+
+
+def test_incremental_load_is_restartable_and_insert_only(spark, small_root):
+    import tempfile
+
+    from sparkvault.plans import incremental as I
+    target = tempfile.mkdtemp(prefix="incremental-")
+    cutoffs = [dt.datetime(2020, 1, 1), dt.datetime(2030, 1, 1)]
+    log = I.incremental_vault_load(spark, small_root, target, cutoffs)
+    again = I.incremental_vault_load(spark, small_root, target, cutoffs)
+    assert sorted(map(tuple, log.collect())) == sorted(map(tuple, again.collect()))
+    vault = I.incremental_vault(spark, target)
+    for name, df in vault.items():
+        if not name.startswith("s_"):
+            key = df.columns[0]
+            assert df.groupBy(key).count().where("count > 1").count() == 0, name
+    # Every hash of the full load is present after the last delivery.
+    from sparkvault.plans import warehouse as W
+    full = W.vault_h_declaration(spark, small_root)
+    missing = full.join(vault["h_declaration"], "declaration_hash", "left_anti")
+    assert missing.count() == 0
