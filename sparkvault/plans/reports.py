@@ -298,14 +298,14 @@ def year_over_year_income_change(spark: SparkSession, root: str) -> DataFrame:
 
 def income_band_counts(spark: SparkSession, root: str) -> DataFrame:
     """Officials per income band, ministry and year."""
-    mart = dashboard_mart(spark, root)
+    mart = dashboard_mart(spark, root, publish=False)
     return mart.groupBy("year", "ministry", "income_category").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("person_hash").alias("persons"))
 
 
 def agency_asset_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per ministry and year: areas, asset counts and mean monthly income."""
-    mart = dashboard_mart(spark, root)
+    mart = dashboard_mart(spark, root, publish=False)
     return mart.groupBy("ministry", "year").agg(
         F.count(F.lit(1)).alias("declarations"),
         F.sum("total_own_m2").alias("total_own_m2"),
@@ -318,7 +318,7 @@ def agency_asset_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def foreign_property_share(spark: SparkSession, root: str) -> DataFrame:
     """Per ministry, the share of declarations reporting property abroad."""
-    mart = dashboard_mart(spark, root)
+    mart = dashboard_mart(spark, root, publish=False)
     return (mart.groupBy("ministry").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("foreign_properties") > 0).alias("with_foreign"))
@@ -327,7 +327,7 @@ def foreign_property_share(spark: SparkSession, root: str) -> DataFrame:
 
 def income_quartiles_by_ministry_year(spark: SparkSession, root: str) -> DataFrame:
     """Exact quartiles of monthly official income per ministry and year."""
-    mart = dashboard_mart(spark, root)
+    mart = dashboard_mart(spark, root, publish=False)
     q = P.exact_quantiles(mart, "income_official", [0.25, 0.5, 0.75],
                           ["ministry", "year"], ["q1", "median", "q3"])
     return q.select("ministry", "year", F.col("n").alias("incomes"), "q1", "median", "q3")
@@ -339,7 +339,7 @@ def top_earners_per_ministry(spark: SparkSession, root: str, k: int = 10) -> Dat
     The rank filter lets Spark keep at most ``k`` rows per group in each
     task before the shuffle, so a large ministry never moves whole.
     """
-    mart = dashboard_mart(spark, root).where(F.col("income_official").isNotNull())
+    mart = dashboard_mart(spark, root, publish=False).where(F.col("income_official").isNotNull())
     w = Window.partitionBy("ministry", "year").orderBy(
         F.col("income_official").desc(), "declaration_hash", "person_hash")
     return (mart.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -41,9 +41,21 @@ _STAGE_ASSET_COLS = ("income_id", "own_id", "use_id", "car_id", "asset_type",
 
 # --- consolidation -------------------------------------------------------
 
-def consolidate_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """The wide table: every member's assets with the household's income."""
-    return D.wide_table(spark, root)
+def wide_folder(spark: SparkSession) -> str:
+    """Default folder of the written wide table, below the checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/sparkvault/wide"
+
+
+def consolidate_feeds(spark: SparkSession, root: str, target: str | None = None
+                      ) -> DataFrame:
+    """Write the wide table (every member's assets with the household's income).
+
+    The feeds are read with their declared schemas and merged in one plan;
+    the result replaces ``target`` (Parquet) and is returned as read back.
+    """
+    target = target or wide_folder(spark)
+    D.wide_table(spark, root).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def merge_asset_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -163,9 +175,17 @@ def build_vault(spark: SparkSession, root: str, target: str | None = None,
 # --- the mart ------------------------------------------------------------
 
 def dashboard_mart(spark: SparkSession, root: str,
-                   load_date: dt.datetime = DEFAULT_LOAD_DATE) -> DataFrame:
-    """Flagship: the dashboard mart of one vault load of the feeds."""
-    return D.dashboard_mart(vault_tables(spark, root, load_date))
+                   load_date: dt.datetime = DEFAULT_LOAD_DATE,
+                   publish: bool = True) -> DataFrame:
+    """Flagship: the dashboard mart of one vault load of the feeds.
+
+    With ``publish`` the result is also registered as the session view
+    ``dm_dashboard_main`` for dashboards and SQL users.
+    """
+    mart = D.dashboard_mart(vault_tables(spark, root, load_date))
+    if publish:
+        mart.createOrReplaceTempView(D.MART_VIEW)
+    return mart
 
 
 def point_in_time_mart(spark: SparkSession, root: str,
@@ -221,7 +241,7 @@ def publish_serving(mart: DataFrame, table: str = SERVING_TABLE) -> DataFrame:
 
 def serving_mart(spark: SparkSession, root: str, table: str = SERVING_TABLE) -> DataFrame:
     """Publish the mart to the serving table (kept when the mart is empty)."""
-    return publish_serving(dashboard_mart(spark, root), table)
+    return publish_serving(dashboard_mart(spark, root, publish=False), table)
 
 
 # --- catalog load and the mart view -------------------------------------

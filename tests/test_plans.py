@@ -19,7 +19,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [W.dashboard_mart, W.consolidate_feeds,
+def _wide(spark, root):
+    return D.wide_table(spark, root)
+
+
+@pytest.mark.parametrize("job", [W.dashboard_mart, _wide,
                                  R.income_quartiles_by_ministry_year, W.asset_key_skew,
                                  R.top_earners_per_ministry])
 def test_no_python_or_cross_products(spark, small_root, job):
