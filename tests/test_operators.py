@@ -118,6 +118,8 @@ def test_sample_rows_reproducible_across_partitionings(spark):
 
 
 def test_quality_checks_find_damage(spark):
+    # A made-up, deliberately damaged vault: a repeated link, a satellite and a
+    # link pointing at missing hub keys, and NULL keys.
     hub = spark.createDataFrame([("p1", "k1"), ("p2", "k2")], "person_hash string, x string")
     sat = spark.createDataFrame([("p1",), ("p3",), (None,)], "person_hash string")
     link = spark.createDataFrame([("l1", "p1", "d1"), ("l1", "p1", "d1"), (None, "p9", None)],
