@@ -51,14 +51,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/sparkvault-work/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Compute ``df`` once for several consumers and cut its lineage.
 
-    The rows are written to the shared checkpoint folder, so a lost executor
-    does not force the upstream joins to run again, and row ids or partition
-    ids derived from ``df`` stay fixed.
+    The rows are written as a Parquet table to a new folder below the shared
+    checkpoint folder and read back.  A lost executor then never forces the
+    upstream joins to run again, values derived from row or partition
+    positions stay fixed, and every consumer reads only the columns it uses
+    (column pruning and vectorised scans, unlike a row-serialised RDD
+    checkpoint).
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    return df.checkpoint(eager=True)
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
