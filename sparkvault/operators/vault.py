@@ -142,6 +142,29 @@ def stage(df: DataFrame, model: VaultModel, load_date: dt.datetime,
     return audit_columns(out, load_date, source or model.source)
 
 
+def required_columns(model: VaultModel) -> list[str]:
+    """Staged columns the model's tables read, in a stable order.
+
+    Selecting only these before materialising staged rows lets Catalyst
+    prune every other column back through the joins to the scans.
+    """
+    cols: list[str] = []
+
+    def add(*names):
+        for n in names:
+            if n not in cols:
+                cols.append(n)
+
+    for hub in model.hubs:
+        add(hub.hash_col, hub.key_col)
+        if hub.rules:
+            add(hub.type_col)
+    for sat in model.satellites:
+        add(*sat.cols)
+    add(*model.order_cols, "load_date", "source")
+    return cols
+
+
 def build_tables(staged: DataFrame, model: VaultModel,
                  distinct_links: bool | None = None) -> dict[str, DataFrame]:
     """All hub, link and satellite DataFrames of ``model`` from staged rows."""

@@ -141,6 +141,12 @@ def stage_wide(wide: DataFrame, load_date: dt.datetime = DEFAULT_LOAD_DATE,
     return V.stage(wide, MODEL, load_date, source)
 
 
+def stage_for_vault(wide: DataFrame, load_date: dt.datetime = DEFAULT_LOAD_DATE,
+                    source: str = SOURCE) -> DataFrame:
+    """Staged rows narrowed to the columns the vault tables read."""
+    return stage_wide(wide, load_date, source).select(*V.required_columns(MODEL))
+
+
 def build_vault(wide: DataFrame, load_date: dt.datetime = DEFAULT_LOAD_DATE,
                 source: str = SOURCE, distinct_links: bool | None = None,
                 staged: DataFrame | None = None) -> dict[str, DataFrame]:

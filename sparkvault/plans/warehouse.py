@@ -114,9 +114,10 @@ def vault_tables(spark: SparkSession, root: str,
     With ``reuse`` the staged rows are computed once and kept (written to
     the checkpoint folder when one is configured) for all ten tables.
     """
-    staged = D.stage_wide(D.wide_table(spark, root, published_by, inclusive), load_date)
+    staged = D.stage_for_vault(D.wide_table(spark, root, published_by, inclusive),
+                               load_date)
     if reuse:
-        staged = materialize(staged)
+        staged = materialize(staged, "staged")
     return D.build_vault(None, staged=staged, distinct_links=distinct_links)
 
 
@@ -158,7 +159,8 @@ def build_vault(spark: SparkSession, root: str, target: str | None = None,
     row_count), counted from the written files.
     """
     target = (target or vault_folder(spark)).rstrip("/")
-    staged = materialize(D.stage_wide(D.wide_table(spark, root), load_date, source))
+    staged = materialize(D.stage_for_vault(D.wide_table(spark, root), load_date, source),
+                         "staged")
     tables = D.build_vault(None, staged=staged)
 
     def write(name):
@@ -337,7 +339,8 @@ def vault_etl_run(spark: SparkSession, root: str,
     query, so reruns (also after a stop) reach the same end state.
     Returns (layer, table_name, row_count) read back from the saved tables.
     """
-    staged = materialize(D.stage_wide(D.wide_table(spark, root), load_date, source))
+    staged = materialize(D.stage_for_vault(D.wide_table(spark, root), load_date, source),
+                         "staged")
     tables = D.build_vault(None, staged=staged)
     report = C.load_layers(tables, D.VAULT_TABLES)
     C.publish_view(spark, D.MART_VIEW, mart_view_sql())
@@ -404,8 +407,7 @@ def legacy_positional_links(spark: SparkSession, root: str,
     Positions are global ranks in wide order, numbered from per-partition
     offsets after a range-partitioned sort.
     """
-    staged = D.stage_wide(D.wide_table(spark, root), load_date)
-    staged = materialize(staged)
+    staged = materialize(D.stage_for_vault(D.wide_table(spark, root), load_date), "staged")
     decl = _positions(staged.select("declaration_hash", *D.WIDE_ORDER), "position")
     assets = _positions(staged.where(F.col("asset_hash").isNotNull())
                         .select(F.col("asset_hash"), *D.WIDE_ORDER), "position")

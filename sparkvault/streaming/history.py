@@ -17,10 +17,11 @@ Storage, below a folder the caller names:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.functions.keys import business_key, hash_key
+from sparkvault.operators.history import previous_in_group
 from sparkvault.plans.declarations import DECLARATION_COLS
 from sparkvault.streaming.feeds import read_feed_stream
 
@@ -37,12 +38,15 @@ def versions(records: DataFrame) -> DataFrame:
     """Versions among ``records`` (all records of the keys concerned).
 
     Records are ordered per key by (published_at, income_id); a record is a
-    version when the previous record's payload differs (NULL equal to NULL).
+    version when it is its key's first or the previous record's payload
+    differs (NULL equal to NULL).  The previous record is found without
+    gathering a key into one task.
     """
-    w = Window.partitionBy(*NATURAL_KEY).orderBy("published_at", "income_id")
-    prev = F.lag("_payload").over(w)
-    marked = records.withColumn("_is_version",
-                                prev.isNull() | ~prev.eqNullSafe(F.col("_payload")))
+    chained = previous_in_group(records, NATURAL_KEY, ["published_at", "income_id"],
+                                ["_payload", "income_id"], prefix="_p_")
+    first = F.col("_p_income_id").isNull()
+    marked = chained.withColumn(
+        "_is_version", first | ~F.col("_p__payload").eqNullSafe(F.col("_payload")))
     return marked.where("_is_version").select(
         "income_id", "name", "state_agency", "year",
         F.col("published_at").alias("load_date"), "declaration_hash", "_bucket")

@@ -158,3 +158,22 @@ def test_incremental_load_is_restartable_and_insert_only(spark, small_root):
     full = W.vault_h_declaration(spark, small_root)
     missing = full.join(vault["h_declaration"], "declaration_hash", "left_anti")
     assert missing.count() == 0
+
+
+def test_previous_in_group_matches_window_on_hot_group(spark):
+    from pyspark.sql import Window
+
+    from sparkvault.operators.history import previous_in_group
+    rnd = random.Random(3)
+    # One group holds most rows; NULL is a group of its own.
+    rows = [(("hot" if i % 4 else rnd.choice(["a", "b", None])), i, rnd.randint(0, 5))
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, t int, v int").repartition(6)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    got = previous_in_group(df, ["g"], ["t"], ["v", "t"])
+    w = Window.partitionBy("g").orderBy("t")
+    exp = df.select("*", F.lag("v").over(w).alias("prev_v"), F.lag("t").over(w).alias("prev_t"))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    def norm(r):
+        return tuple("<null>" if x is None else str(x) for x in r)
+    assert sorted(map(norm, got.collect())) == sorted(map(norm, exp.collect()))
