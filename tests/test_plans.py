@@ -57,3 +57,20 @@ def test_odd_tables_match_reference_sql(spark, odd_root, odd_con, name):
     assert os.path.isdir(odd_root)
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_root), odd_con, sql)
+
+
+def test_bucketed_vault_removes_most_mart_shuffles(spark, small_root):
+    import re
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled",
+                                            "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bucketed = _plan(W.write_bucketed_vault(spark, small_root))
+        plain = _plan(W.dashboard_mart(spark, small_root, publish=False))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    n_bucketed = len(re.findall(r"Exchange hashpartitioning", bucketed))
+    n_plain = len(re.findall(r"Exchange hashpartitioning", plain))
+    assert n_bucketed * 2 <= n_plain, (n_bucketed, n_plain)
