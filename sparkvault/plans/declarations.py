@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.operators import vault as V
-from sparkvault.operators.consolidate import drop_columns, null_safe_merge
+from sparkvault.operators.consolidate import drop_columns, null_safe_merge, rename_columns
 from sparkvault.operators.mart import dashboard_mart as _dashboard_mart
 from sparkvault.sources.feeds import (
     FEED_IDS, FEED_PREFIX, INCOME_MEASURES, JOIN_KEYS, MEMBER_KEYS,
@@ -76,6 +76,44 @@ VAULT_TABLES = ("h_person", "h_declaration", "h_asset",
 
 MART_VIEW = "dm_dashboard_main"
 
+# Role suffixes of the source system's income headers and the role each
+# means.  The first spouse spelling has a Latin 'a', the second is Cyrillic.
+SOURCE_ROLE_SUFFIXES = {
+    "чиновник": "official",
+    "супруг(a)": "spouse",
+    "супруга": "spouse",
+    "ребенок": "child",
+}
+# Source header prefixes and the measure names they become.
+SOURCE_MEASURE_PREFIXES = {
+    "income_": "total_income_",
+    "source_sum_": "other_income_",
+    "income_diff_": "base_income_",
+    "income_month_const_": "monthly_income_",
+    "income_diff_month_const_": "diff_monthly_income_",
+}
+
+
+def source_header_names() -> dict[str, str]:
+    """Source system header -> cleaned column name, for every prefix and role."""
+    return {f"{prefix}{suffix}": f"{measure}{role}"
+            for prefix, measure in SOURCE_MEASURE_PREFIXES.items()
+            for suffix, role in SOURCE_ROLE_SUFFIXES.items()}
+
+
+def normalise_source_headers(df: DataFrame) -> DataFrame:
+    """Rename the source system's income headers to the cleaned names.
+
+    Both spouse spellings map to the same column; a feed carrying both for
+    one measure is ambiguous and rejected.
+    """
+    mapping = {src: dst for src, dst in source_header_names().items() if src in df.columns}
+    targets = list(mapping.values())
+    clashes = sorted({t for t in targets if targets.count(t) > 1})
+    if clashes:
+        raise ValueError(f"several source headers map to {clashes}")
+    return rename_columns(df, mapping)
+
 
 def _feed_payload(df: DataFrame, feed: str, keys) -> DataFrame:
     """Feed columns for the merge: keys, id, own columns, ``<prefix>_published_at``."""

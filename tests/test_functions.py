@@ -95,3 +95,29 @@ def test_split_key_parts_keep_descriptor_whole(spark):
     got = df.select(*[X.split_key_part("k", p) for p in ("tag", "descriptor", "year")]).collect()
     assert [tuple(r) for r in got] == [("CAR", "Lada", "2019"),
                                        ("OWN_REALTY", "a|b", "nan"), (None, None, None)]
+
+
+def test_source_headers_are_normalised(spark):
+    from sparkvault.plans.declarations import normalise_source_headers
+    # Made-up header set as the source system spells it (Latin 'a' for spouse).
+    cols = ["income_чиновник", "income_супруг(a)", "source_sum_ребенок",
+            "income_month_const_супруг(a)", "income_diff_month_const_чиновник", "year"]
+    df = spark.createDataFrame([tuple(range(len(cols)))], cols)
+    assert normalise_source_headers(df).columns == [
+        "total_income_official", "total_income_spouse", "other_income_child",
+        "monthly_income_spouse", "diff_monthly_income_official", "year"]
+    both = spark.createDataFrame([(1, 2)], ["income_супруг(a)", "income_супруга"])
+    try:
+        normalise_source_headers(both)
+    except ValueError:
+        return
+    raise AssertionError("ambiguous spouse headers were accepted")
+
+
+def test_select_payload_drops_audit_and_hashes(spark):
+    from sparkvault.operators.vault import select_payload
+    df = spark.createDataFrame([("h", "n", None, "s", 1)],
+                               "person_hash string, name string, load_date timestamp_ntz,"
+                               " source string, children int")
+    assert select_payload(df, df.columns).columns == ["person_hash", "name", "children"]
+    assert select_payload(df, df.columns, keep_hash=False).columns == ["name", "children"]
