@@ -97,9 +97,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                               names)
         return out.drop("_all")
     gcols = list(group_cols)
-    groups = df.groupBy(*gcols).agg(F.count(value).alias("n"))
-    vals = df.where(F.col(value).isNotNull()).select(
-        *gcols, F.col(value).cast("double").alias("_v"))
+    # The input (often an expensive join) is evaluated once: its group and
+    # value columns are written as a narrow table both passes read.
+    narrow = materialize(df.select(*gcols, F.col(value).cast("double").alias("_v")),
+                         "quantile_input")
+    groups = narrow.groupBy(*gcols).agg(F.count("_v").alias("n"))
+    vals = narrow.where(F.col("_v").isNotNull())
     ranked = group_rank(vals, gcols, [F.col("_v")], "_pos")
     # Positions (1-based) each quantile needs: floor(h)+1 and the next one.
     need = []
