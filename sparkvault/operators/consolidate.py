@@ -9,34 +9,118 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _null_safe_on(a: str, b: str, keys: Sequence[str]):
+    return reduce(lambda x, y: x & y,
+                  [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys])
+
+
+def _plain_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                 how: str) -> DataFrame:
+    lhs, rhs = left.alias("_l"), right.alias("_r")
+    joined = lhs.join(rhs, _null_safe_on("_l", "_r", keys), how)
+    if how in ("full", "full_outer", "outer"):
+        key_cols = [F.coalesce(F.col(f"_l.{k}"), F.col(f"_r.{k}")).alias(k) for k in keys]
+    elif how in ("right", "right_outer"):
+        key_cols = [F.col(f"_r.{k}").alias(k) for k in keys]
+    else:
+        key_cols = [F.col(f"_l.{k}").alias(k) for k in keys]
+    rest = ([F.col(f"_l.{c}") for c in left.columns if c not in keys]
+            + [F.col(f"_r.{c}") for c in right.columns if c not in keys])
+    return joined.select(*key_cols, *rest)
+
+
+def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
+             min_rows: int, max_keys: int = 1000) -> DataFrame:
+    """Join keys with more than ``min_rows`` rows on one side, and that side.
+
+    Counting aggregates with map-side combine.  At most ``max_keys`` keys
+    are kept (the busiest), so the result has a proven size bound and may
+    be broadcast.  Columns: the keys, ``_side`` ('l' or 'r').
+    """
+    counts = (left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_s", F.lit("l"))
+              .unionByName(right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                           .withColumn("_s", F.lit("r"))))
+    per_key = counts.groupBy(*keys).agg(
+        F.max_by("_s", "_n").alias("_side"), F.max("_n").alias("_n"))
+    return (per_key.where(F.col("_n") > min_rows).orderBy(F.col("_n").desc())
+            .limit(max_keys).select(*keys, "_side"))
+
+
+def _salted_side_merge(big: DataFrame, small: DataFrame, keys: Sequence[str],
+                       buckets: int) -> DataFrame:
+    """Full outer merge of hot keys, spreading ``big`` over ``buckets``.
+
+    Each ``big`` row lands in one bucket (a hash of the whole row, so rows
+    must be distinct, e.g. carry a record id) and each ``small`` row is
+    copied into every bucket, so every matching pair meets exactly once and
+    unmatched ``big`` rows appear once.  Unmatched ``small`` rows come from
+    an anti-join.  Output columns: keys, ``big``'s others, ``small``'s others.
+    """
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
+                                            F.lit(buckets)))
+    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    b, s = salted.alias("_b"), copies.alias("_s")
+    on = _null_safe_on("_b", "_s", keys) & (F.col("_b._salt") == F.col("_s._salt"))
+    big_rest = [c for c in big.columns if c not in keys]
+    small_rest = [c for c in small.columns if c not in keys]
+    pairs = b.join(s, on, "left").select(
+        *[F.col(f"_b.{k}").alias(k) for k in keys],
+        *[F.col(f"_b.{c}") for c in big_rest], *[F.col(f"_s.{c}") for c in small_rest])
+    lonely = small.alias("_s").join(big.alias("_b"), _null_safe_on("_s", "_b", keys),
+                                    "left_anti")
+    lonely = lonely.select(*keys, *[F.lit(None).cast(big.schema[c].dataType).alias(c)
+                                    for c in big_rest], *small_rest)
+    return pairs.unionByName(lonely)
+
+
 def null_safe_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                    how: str = "full") -> DataFrame:
+                    how: str = "full", hot_key_rows: int | None = None,
+                    buckets: int = 64) -> DataFrame:
     """Join ``left`` and ``right`` on ``keys`` where NULL matches NULL.
 
     Every matching pair gives one row (many-to-many), unmatched rows keep
     NULLs for the other side, and each key takes whichever side is not NULL.
     Values compare exactly.  Catalyst rewrites the null-safe equalities into
     ordinary equi-join keys, so this plans as a shuffled sort-merge join
-    (never a nested loop); AQE may broadcast a side it measures as small and
-    splits partitions of hot keys.
+    (never a nested loop); AQE may broadcast a side it measures as small.
     Columns: the keys, then the other columns of ``left``, then of ``right``.
+
+    AQE cannot split skewed partitions of a full outer join.  With
+    ``hot_key_rows`` a full outer merge first counts rows per key (one small
+    aggregate job); keys with more rows than that on one side are merged
+    separately, the busy side spread over ``buckets`` salted buckets and
+    the other copied into each, while all other keys use the plain join.
     """
     clash = (set(left.columns) & set(right.columns)) - set(keys)
     if clash:
         raise ValueError(f"columns on both sides besides the keys: {sorted(clash)}")
-    lhs, rhs = left.alias("_l"), right.alias("_r")
-    cond = reduce(lambda a, b: a & b,
-                  [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys])
-    joined = lhs.join(rhs, cond, how)
-    if how in ("full", "full_outer", "outer"):
-        key_cols = [F.coalesce(F.col(f"_l.{k}"), F.col(f"_r.{k}")).alias(k) for k in keys]
-    elif how in ("right", "right_outer"):
-        key_cols = [F.col(f"_r.{k}").alias(k) for k in keys]
-    else:
-        key_cols = [F.col(f"_l.{k}").alias(k) for k in keys]
-    rest = ([F.col(f"_l.{c}") for c in left.columns if c not in keys]
-            + [F.col(f"_r.{c}") for c in right.columns if c not in keys])
-    return joined.select(*key_cols, *rest)
+    full = how in ("full", "full_outer", "outer")
+    if not full or hot_key_rows is None:
+        return _plain_merge(left, right, keys, how)
+    hot = hot_keys(left, right, keys, hot_key_rows).collect()
+    if not hot:
+        return _plain_merge(left, right, keys, how)
+    spark = left.sparkSession
+    hot_df = F.broadcast(spark.createDataFrame(
+        hot, left.select(*keys).schema.add("_side", "string")))
+
+    def tag(df):
+        h = hot_df.select(*[F.col(k).alias(f"_h_{k}") for k in keys], "_side")
+        on = reduce(lambda x, y: x & y,
+                    [F.col(k).eqNullSafe(F.col(f"_h_{k}")) for k in keys])
+        return df.join(h, on, "left").drop(*[f"_h_{k}" for k in keys])
+
+    lt, rt = tag(left), tag(right)
+    normal = _plain_merge(lt.where(F.col("_side").isNull()).drop("_side"),
+                          rt.where(F.col("_side").isNull()).drop("_side"), keys, "full")
+    left_big = _salted_side_merge(lt.where(F.col("_side") == "l").drop("_side"),
+                                  rt.where(F.col("_side") == "l").drop("_side"),
+                                  keys, buckets)
+    right_big = _salted_side_merge(rt.where(F.col("_side") == "r").drop("_side"),
+                                   lt.where(F.col("_side") == "r").drop("_side"),
+                                   keys, buckets)
+    order = normal.columns
+    return normal.unionByName(left_big.select(*order)).unionByName(right_big.select(*order))
 
 
 def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -177,3 +177,23 @@ def test_previous_in_group_matches_window_on_hot_group(spark):
     def norm(r):
         return tuple("<null>" if x is None else str(x) for x in r)
     assert sorted(map(norm, got.collect())) == sorted(map(norm, exp.collect()))
+
+
+def test_salted_merge_equals_plain_merge_with_hot_keys(spark):
+    # Made-up rows: one key holds most of the left side, another most of
+    # the right side, NULL keys included; ids keep rows distinct.
+    rnd = random.Random(5)
+    left = [(i, "hot_l" if i % 3 else rnd.choice(["a", "b", None, "hot_r"]), i % 7)
+            for i in range(900)]
+    right = [(1000 + i, "hot_r" if i % 2 else rnd.choice(["a", "c", None, "hot_l"]), i % 5)
+             for i in range(700)]
+    lf = spark.createDataFrame(left, "lid int, k string, lv int")
+    rf = spark.createDataFrame(right, "rid int, k string, rv int")
+    plain = null_safe_merge(lf, rf, ["k"])
+    salted = null_safe_merge(lf, rf, ["k"], hot_key_rows=100, buckets=8)
+
+    def norm(r):
+        return tuple("<null>" if x is None else str(x) for x in r)
+    assert salted.columns == plain.columns
+    got, exp = sorted(map(norm, salted.collect())), sorted(map(norm, plain.collect()))
+    assert len(got) == len(exp) and got == exp
