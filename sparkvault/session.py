@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for.  AQE re-plans joins at runtime: it turns
 # a shuffle join into a broadcast only when the measured side is small, and
-# splits skewed partitions of hot keys.
+# splits skewed partitions of hot keys - also where an aggregation follows
+# the join and the split costs one more shuffle (a hot asset key in the
+# mart's asset join is the case this is for).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
