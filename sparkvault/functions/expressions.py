@@ -48,12 +48,17 @@ def is_foreign(country: str | Column, home: Sequence[str] = HOME_COUNTRIES) -> C
     return c.isNotNull() & ~c.isin(*home)
 
 
-def income_band(value: str | Column, upper: float = INCOME_BAND_UPPER,
-                lower: float = INCOME_BAND_LOWER) -> Column:
-    """'high' above ``upper``, 'medium' above ``lower``, else (NULL too) 'low'."""
+def income_band(value: str | Column, upper: float | Column = INCOME_BAND_UPPER,
+                lower: float | Column = INCOME_BAND_LOWER) -> Column:
+    """'high' above ``upper``, 'medium' above ``lower``, else (NULL too) 'low'.
+
+    The cuts may be numbers or columns (per-group cuts).
+    """
     v = _col(value)
-    return (F.when(v > F.lit(upper), F.lit("high"))
-            .when(v > F.lit(lower), F.lit("medium"))
+    hi = upper if isinstance(upper, Column) else F.lit(upper)
+    lo = lower if isinstance(lower, Column) else F.lit(lower)
+    return (F.when(v > hi, F.lit("high"))
+            .when(v > lo, F.lit("medium"))
             .otherwise(F.lit("low")))
 
 

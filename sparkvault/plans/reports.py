@@ -349,3 +349,25 @@ def top_earners_per_ministry(spark: SparkSession, root: str, k: int = 10) -> Dat
 
 def point_in_time_cutoff(as_of: str | dt.datetime) -> dt.datetime:
     return as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(as_of)
+
+
+def income_bands_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Income band of each mart row cut at its own ministry and year's quartiles.
+
+    The dashboard's fixed cuts suit the whole population; within one
+    ministry and year, 'high' means above that group's upper quartile,
+    'medium' above its lower quartile, otherwise (NULL income too) 'low'.
+    Quartiles are exact (linear interpolation) and computed distributed.
+    """
+    from sparkvault.functions.expressions import income_band
+    mart = dashboard_mart(spark, root, publish=False)
+    groups = ["ministry", "year"]
+    q = P.exact_quantiles(mart, "income_official", [0.25, 0.75], groups, ["q1", "q3"])
+    cuts = q.select(*[F.col(c).alias(f"_q_{c}") for c in groups], "q1", "q3")
+    cond = reduce(lambda a, b: a & b,
+                  [F.col(c).eqNullSafe(F.col(f"_q_{c}")) for c in groups])
+    rows = mart.join(cuts, cond, "left")
+    band = F.when(F.col("q3").isNull(), F.lit("low")).otherwise(
+        income_band("income_official", F.col("q3"), F.col("q1")))
+    return rows.select("declaration_hash", "person_hash", "ministry", "year",
+                       "income_official", "q1", "q3", band.alias("group_band"))

@@ -300,3 +300,16 @@ r AS (SELECT *, row_number() OVER (PARTITION BY ministry, year
 SELECT ministry, year, CAST(rn AS INTEGER) AS rank, declaration_hash, person_hash, name,
        income_official
 FROM r WHERE rn <= 10"""
+
+INCOME_BANDS_BY_GROUP_SQL = f"""WITH {MART_CTE},
+q AS (SELECT ministry, year,
+             quantile_cont(CAST(income_official AS DOUBLE), 0.25) AS q1,
+             quantile_cont(CAST(income_official AS DOUBLE), 0.75) AS q3
+      FROM mart GROUP BY ministry, year)
+SELECT m.declaration_hash, m.person_hash, m.ministry, m.year, m.income_official,
+       q.q1, q.q3,
+       CASE WHEN q.q3 IS NULL THEN 'low'
+            WHEN m.income_official > q.q3 THEN 'high'
+            WHEN m.income_official > q.q1 THEN 'medium' ELSE 'low' END AS group_band
+FROM mart m LEFT JOIN q ON m.ministry IS NOT DISTINCT FROM q.ministry
+  AND m.year IS NOT DISTINCT FROM q.year"""

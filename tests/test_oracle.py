@@ -60,6 +60,7 @@ CASES = {
                                           RS.INCOME_QUARTILES_BY_MINISTRY_YEAR_SQL),
     "top_earners_per_ministry": (R.top_earners_per_ministry,
                                  RS.TOP_EARNERS_PER_MINISTRY_SQL),
+    "income_bands_by_group": (R.income_bands_by_group, RS.INCOME_BANDS_BY_GROUP_SQL),
 }
 
 
