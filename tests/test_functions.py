@@ -121,3 +121,11 @@ def test_select_payload_drops_audit_and_hashes(spark):
                                " source string, children int")
     assert select_payload(df, df.columns).columns == ["person_hash", "name", "children"]
     assert select_payload(df, df.columns, keep_hash=False).columns == ["name", "children"]
+
+
+def test_command_line_lists_the_main_jobs():
+    from sparkvault.__main__ import jobs
+    names = set(jobs())
+    assert {"dashboard_mart", "build_vault", "consolidate_feeds", "vault_etl_run",
+            "serving_mart", "income_band_counts"} <= names
+    assert "vault_tables" not in names
