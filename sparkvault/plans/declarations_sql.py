@@ -272,3 +272,17 @@ VAULT_L_DECLARATION_ASSET_SQL = vault_table_sql("l_declaration_asset")
 
 _AS_OF_2022 = "TIMESTAMP '2022-01-01 00:00:00'"
 POINT_IN_TIME_MART_SQL = f"WITH {mart_cte_as_of(_AS_OF_2022)} SELECT * FROM mart"
+
+
+def _nullif_blank(cols: str) -> str:
+    """The wide columns with empty strings read back as NULL."""
+    text = {"state_agency", "name", "position", "position_standard", "family", "type",
+            "own_type", "meters", "country", "use_type", "use_meters", "use_country", "car",
+            "car_brands", "state_agency_short", "state_agency_full", "position_category",
+            "position_group", "gender", "married", "extra"}
+    return ", ".join(f"nullif({c}, '') AS {c}" if c in text else c
+                     for c in (x.strip() for x in cols.split(",")))
+
+
+# The wide table as it reads back from delimited text: empty strings are NULL.
+SINK_CSV_ROUNDTRIP_SQL = f"WITH {WIDE_CTE} SELECT {_nullif_blank(_WIDE_COLS)} FROM wide"

@@ -61,6 +61,7 @@ CASES = {
     "top_earners_per_ministry": (R.top_earners_per_ministry,
                                  RS.TOP_EARNERS_PER_MINISTRY_SQL),
     "income_bands_by_group": (R.income_bands_by_group, RS.INCOME_BANDS_BY_GROUP_SQL),
+    "sink_csv_roundtrip": (W.sink_csv_roundtrip, S.SINK_CSV_ROUNDTRIP_SQL),
 }
 
 
