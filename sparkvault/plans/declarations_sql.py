@@ -286,3 +286,40 @@ def _nullif_blank(cols: str) -> str:
 
 # The wide table as it reads back from delimited text: empty strings are NULL.
 SINK_CSV_ROUNDTRIP_SQL = f"WITH {WIDE_CTE} SELECT {_nullif_blank(_WIDE_COLS)} FROM wide"
+
+
+# The serving table: the mart with narrow types and two derived columns.
+SERVING_MART_SQL = f"""WITH {MART_CTE}
+SELECT declaration_hash, person_hash, CAST(year AS SMALLINT) AS year, name, ministry,
+       position, gender, married, CAST(children AS VARCHAR) AS children,
+       CAST(income_official AS DOUBLE) AS income_official,
+       CAST(income_spouse AS DOUBLE) AS income_spouse,
+       CAST(income_child AS DOUBLE) AS income_child, total_own_m2,
+       CAST(own_properties_count AS INTEGER) AS own_properties_count,
+       CAST(foreign_properties AS INTEGER) AS foreign_properties, total_use_m2,
+       CAST(car_count AS INTEGER) AS car_count, extra, CAST(coef AS DOUBLE) AS coef,
+       income_category, date_trunc('second', declaration_load_date) AS declaration_load_date,
+       CASE WHEN own_properties_count > 0 THEN total_own_m2 / own_properties_count
+            ELSE 0.0 END AS avg_property_size,
+       CAST(CASE WHEN foreign_properties > 0 THEN 1 ELSE 0 END AS TINYINT)
+         AS has_foreign_property
+FROM mart"""
+
+# The source system's positional declaration-asset pairing.
+LEGACY_POSITIONAL_LINKS_SQL = f"""WITH {VAULT_CTE},
+d AS (SELECT wide_pos AS position, declaration_hash FROM staged),
+a AS (SELECT row_number() OVER (ORDER BY wide_pos) AS position, asset_hash FROM staged
+      WHERE asset_hash IS NOT NULL)
+SELECT d.position, sha256(d.declaration_hash || a.asset_hash) AS l_declaration_asset_hash,
+       d.declaration_hash, a.asset_hash, {LOAD_DATE} AS load_date,
+       'DECLARATIONS' AS source
+FROM d LEFT JOIN a ON d.position = a.position"""
+
+# Display label of every wide column, the name itself when unlabelled.
+DISPLAY_LABELS_SQL = ("WITH cols(ordinal, column_name) AS (VALUES "
+                      + ", ".join(f"({i + 1}, '{c.strip()}')"
+                                  for i, c in enumerate(_WIDE_COLS.split(",")))
+                      + ") SELECT c.ordinal, c.column_name, "
+                        "coalesce(l.label, c.column_name) AS display_name "
+                        "FROM cols c LEFT JOIN field_labels l "
+                        "ON l.column_name = c.column_name")

@@ -4,7 +4,7 @@ Each constant states what the report of the same name returns; the test
 suite runs it in DuckDB and compares the rows with the Spark job.
 """
 
-from sparkvault.plans.declarations_sql import MART_CTE, VAULT_CTE, WIDE_CTE
+from sparkvault.plans.declarations_sql import MART_CTE, VAULT_CTE, WIDE_CTE, _DECL_BK
 
 _AREA_RE = "'([0-9]+\\.?[0-9]*|\\.[0-9]+)'"
 
@@ -313,3 +313,28 @@ SELECT m.declaration_hash, m.person_hash, m.ministry, m.year, m.income_official,
             WHEN m.income_official > q.q1 THEN 'medium' ELSE 'low' END AS group_band
 FROM mart m LEFT JOIN q ON m.ministry IS NOT DISTINCT FROM q.ministry
   AND m.year IS NOT DISTINCT FROM q.year"""
+
+PUBLICATION_STREAM_COUNTS_SQL = """
+SELECT feed, state_agency, CAST(date_trunc('month', published_at) AS DATE) AS month,
+       count(*) AS records
+FROM (SELECT 'own_realty' AS feed, state_agency, published_at FROM own_realty
+      UNION ALL SELECT 'use_realty', state_agency, published_at FROM use_realty
+      UNION ALL SELECT 'cars', state_agency, published_at FROM cars
+      UNION ALL SELECT 'incomes', state_agency, published_at FROM incomes)
+WHERE published_at IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+_PAYLOAD_STRUCT = "struct_pack(" + ", ".join(
+    f"{c} := {c}" for c in [f"{m}_income_{r}" for m in ("total", "other", "base", "monthly")
+                            for r in ("official", "spouse", "child")]
+    + ["extra", "coef", "state_agency_short", "year"]) + ")"
+
+DECLARATION_SATELLITE_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT *, {_PAYLOAD_STRUCT} AS payload,
+         lag({_PAYLOAD_STRUCT}) OVER w AS prev, row_number() OVER w AS rn
+  FROM incomes WHERE published_at IS NOT NULL
+  WINDOW w AS (PARTITION BY name, state_agency, year ORDER BY published_at, income_id))
+SELECT income_id, name, state_agency, year, published_at AS load_date,
+       sha256({_DECL_BK}) AS declaration_hash
+FROM r WHERE rn = 1 OR prev IS DISTINCT FROM payload"""

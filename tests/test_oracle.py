@@ -6,6 +6,7 @@ from sparkvault.plans import declarations_sql as S
 from sparkvault.plans import reports as R
 from sparkvault.plans import reports_sql as RS
 from sparkvault.plans import warehouse as W
+from sparkvault.streaming import jobs as ST
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -62,6 +63,13 @@ CASES = {
                                  RS.TOP_EARNERS_PER_MINISTRY_SQL),
     "income_bands_by_group": (R.income_bands_by_group, RS.INCOME_BANDS_BY_GROUP_SQL),
     "sink_csv_roundtrip": (W.sink_csv_roundtrip, S.SINK_CSV_ROUNDTRIP_SQL),
+    "serving_mart": (W.serving_mart, S.SERVING_MART_SQL),
+    "legacy_positional_links": (W.legacy_positional_links, S.LEGACY_POSITIONAL_LINKS_SQL),
+    "display_labels": (R.display_labels, S.DISPLAY_LABELS_SQL),
+    "publication_stream_counts": (ST.publication_stream_counts,
+                                  RS.PUBLICATION_STREAM_COUNTS_SQL),
+    "declaration_satellite_history": (ST.declaration_satellite_history,
+                                      RS.DECLARATION_SATELLITE_HISTORY_SQL),
 }
 
 
