@@ -214,6 +214,13 @@ VAULT_CTE = feeds_cte() + "," + VAULT_BODY
 MART_CTE = feeds_cte() + "," + MART_BODY
 
 
+def vault_cte_as_of(moment: str, inclusive: bool = True) -> str:
+    """The vault's CTEs over feed records published by ``moment`` (SQL literal)."""
+    op = "<=" if inclusive else "<"
+    return (feeds_cte(f"WHERE published_at IS NOT NULL AND published_at {op} {moment}")
+            + "," + VAULT_BODY)
+
+
 def mart_cte_as_of(moment: str, inclusive: bool = True) -> str:
     """The mart's CTEs over feed records published by ``moment`` (SQL literal)."""
     op = "<=" if inclusive else "<"
@@ -289,7 +296,7 @@ SINK_CSV_ROUNDTRIP_SQL = f"WITH {WIDE_CTE} SELECT {_nullif_blank(_WIDE_COLS)} FR
 
 
 # The serving table: the mart with narrow types and two derived columns.
-SERVING_MART_SQL = f"""WITH {MART_CTE}
+SERVING_SELECT = """
 SELECT declaration_hash, person_hash, CAST(year AS SMALLINT) AS year, name, ministry,
        position, gender, married, CAST(children AS VARCHAR) AS children,
        CAST(income_official AS DOUBLE) AS income_official,
@@ -304,6 +311,7 @@ SELECT declaration_hash, person_hash, CAST(year AS SMALLINT) AS year, name, mini
        CAST(CASE WHEN foreign_properties > 0 THEN 1 ELSE 0 END AS TINYINT)
          AS has_foreign_property
 FROM mart"""
+SERVING_MART_SQL = f"WITH {MART_CTE} {SERVING_SELECT}"
 
 # The source system's positional declaration-asset pairing.
 LEGACY_POSITIONAL_LINKS_SQL = f"""WITH {VAULT_CTE},
