@@ -331,3 +331,32 @@ DISPLAY_LABELS_SQL = ("WITH cols(ordinal, column_name) AS (VALUES "
                         "coalesce(l.label, c.column_name) AS display_name "
                         "FROM cols c LEFT JOIN field_labels l "
                         "ON l.column_name = c.column_name")
+
+
+_IDS = "income_id, own_id, use_id, car_id"
+_AUDIT = f"{LOAD_DATE} AS load_date, 'DECLARATIONS' AS source"
+
+STAGE_PERSON_SQL = f"""WITH {VAULT_CTE}
+SELECT {_IDS}, name, gender, married, children, position, state_agency_short,
+       person_business_key, person_hash, {_AUDIT} FROM staged"""
+
+STAGE_DECLARATION_SQL = f"""WITH {VAULT_CTE}
+SELECT {_IDS}, {', '.join(_MEASURES)}, extra, coef, state_agency_short, year,
+       declaration_business_key, declaration_hash, {_AUDIT} FROM staged"""
+
+STAGE_ASSETS_SQL = f"""WITH {VAULT_CTE}
+SELECT {_IDS}, asset_type, asset_business_key, asset_hash, type, own_type, meters, country,
+       use_type, use_meters, use_country, car, car_brands, year, {_AUDIT}
+FROM staged WHERE asset_type IS NOT NULL"""
+
+_PERSON_NATURAL_BK = _bk(["name", "state_agency", "gender"], "_")
+_DECL_NATURAL_BK = _bk(["name", "state_agency", "year", "family"], "_")
+
+STAGE_PERSON_NATURAL_SQL = f"""WITH {WIDE_CTE}
+SELECT {_IDS}, name, state_agency, gender, {_PERSON_NATURAL_BK} AS person_business_key,
+       sha256({_PERSON_NATURAL_BK}) AS person_hash, {_AUDIT} FROM wide"""
+
+STAGE_DECLARATION_NATURAL_SQL = f"""WITH {WIDE_CTE}
+SELECT {_IDS}, name, state_agency, year, family,
+       {_DECL_NATURAL_BK} AS declaration_business_key,
+       sha256({_DECL_NATURAL_BK}) AS declaration_hash, {_AUDIT} FROM wide"""

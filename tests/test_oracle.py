@@ -64,6 +64,12 @@ CASES = {
     "income_bands_by_group": (R.income_bands_by_group, RS.INCOME_BANDS_BY_GROUP_SQL),
     "sink_csv_roundtrip": (W.sink_csv_roundtrip, S.SINK_CSV_ROUNDTRIP_SQL),
     "serving_mart": (W.serving_mart, S.SERVING_MART_SQL),
+    "stage_person": (W.stage_person, S.STAGE_PERSON_SQL),
+    "stage_declaration": (W.stage_declaration, S.STAGE_DECLARATION_SQL),
+    "stage_assets": (W.stage_assets, S.STAGE_ASSETS_SQL),
+    "stage_person_natural": (W.stage_person_natural, S.STAGE_PERSON_NATURAL_SQL),
+    "stage_declaration_natural": (W.stage_declaration_natural,
+                                  S.STAGE_DECLARATION_NATURAL_SQL),
     "legacy_positional_links": (W.legacy_positional_links, S.LEGACY_POSITIONAL_LINKS_SQL),
     "display_labels": (R.display_labels, S.DISPLAY_LABELS_SQL),
     "publication_stream_counts": (ST.publication_stream_counts,
