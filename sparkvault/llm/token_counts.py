@@ -6,6 +6,7 @@ import re
 from array import array
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -14,8 +15,8 @@ from tokenizers import Tokenizer
 
 from sparkvault.llm.words import NOT_SPACE, RollingHash, slices, utf8
 
-#: Chunk counts a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Entries of each table that a task remembers before it starts afresh.
+REMEMBERED = 300_000
 #: Byte ends of non-ASCII white space: (last byte, byte before).
 _WIDE_SPACE = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 _WIDE_LEAD = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
@@ -37,35 +38,44 @@ class PrefixCounter:
         self.tokenizer = Tokenizer.from_str(definition)
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, added)) or "(?!)")
-        self.vocabulary = set(self.tokenizer.get_vocab(with_added_tokens=False))
-        self.longest = max(map(len, self.vocabulary))
+        self.tokens = ahocorasick.Automaton()
+        for token in self.tokenizer.get_vocab(with_added_tokens=False):
+            self.tokens.add_word(token, (len(token), token))
+        self.tokens.make_automaton()
         self._apart: dict[tuple[str, str], bool] = {}
+        self._pieces_seen: dict[str, int] = {}
         self._counts: dict[int, int] = {}
 
     def _stays(self, before: str, token: str) -> bool:
         """Whether merges keep ``token`` whole and apart from the token ``before``."""
-        known = self._apart.get((before, token))
-        if known is None:
-            if len(self._apart) > REMEMBERED:
-                self._apart.clear()
-            parts = [t.value for t in self.tokenizer.model.tokenize(before + token)]
-            known = self._apart[before, token] = parts == ([before, token] if before else [token])
-        return known
+        if len(self._apart) > REMEMBERED:
+            self._apart.clear()
+        parts = [t.value for t in self.tokenizer.model.tokenize(before + token)]
+        self._apart[before, token] = stays = parts == ([before, token] if before else [token])
+        return stays
 
     def piece(self, piece: str) -> list[int]:
         """Counts of a piece's prefixes, by number of bytes; no token crosses pieces."""
-        last, counts = [""], [0]
-        for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = piece[start:end]
-                if token in self.vocabulary and self._stays(last[start], token):
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    break
-            else:
-                raise ValueError(f"no token ends in {piece[:end]!r}")
+        last, counts, solved, apart = [""], [0], 0, self._apart
+        for end, (size, token) in self.tokens.iter(piece):  # all tokens ending at each byte
+            if end < solved:
+                continue
+            before = last[end + 1 - size]
+            stays = apart.get((before, token))
+            if stays or stays is None and self._stays(before, token):
+                last.append(token)
+                counts.append(counts[end + 1 - size] + 1)
+                solved += 1
         return counts
 
+    def _total(self, piece: str) -> int:
+        total = self._pieces_seen.get(piece)
+        if total is None:
+            if len(self._pieces_seen) > REMEMBERED:
+                self._pieces_seen.clear()
+            total = self._pieces_seen[piece] = self.piece(piece)[-1]
+        return total
+
     def _pieces(self, text: str) -> list[tuple[str, tuple[int, int]]]:
         return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
 
@@ -73,9 +83,9 @@ class PrefixCounter:
         """Tokens of a whole text."""
         total, start = 0, 0
         for found in self.special.finditer(text):
-            total += 1 + sum(self.piece(p)[-1] for p, _ in self._pieces(text[start:found.start()]))
+            total += 1 + sum(self._total(p) for p, _ in self._pieces(text[start:found.start()]))
             start = found.end()
-        return total + sum(self.piece(p)[-1] for p, _ in self._pieces(text[start:]))
+        return total + sum(self._total(p) for p, _ in self._pieces(text[start:]))
 
     def prefixes(self, text: str) -> array:
         """Tokens of text[:0], text[:1], ... and the whole text."""
