@@ -18,19 +18,27 @@ from sparkvault.llm.simhash import keep_one_of_each
 from sparkvault.session import materialize
 
 
+def text_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 500: whole texts are far longer than the rows Spark's default is for."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    text_batches(spark)
     model = train_on_labels(docs, read(spark, sf_dir, "labels"))
     return docs.where(quality(F.col("text"), model) >= GOOD)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
+    text_batches(spark)
     return keep_one_of_each(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
+    text_batches(spark)
     found = find_passages(docs, read(spark, sf_dir, "benchmark"), name="_found")
     return found.where(~is_contaminated(F.col("_found"))).drop("_found")
 
@@ -43,6 +51,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their training shard and slot."""
+    text_batches(spark)
     return shard_rows(docs)
 
 

@@ -69,9 +69,11 @@ def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
 def training_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
     """Shard and slot of each document, with equally many documents per shard."""
     text = F.coalesce("text", F.lit(""))
-    return shard_rows(read(spark, root, "documents").select("doc_id", "text"), shards).select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    # Taken before rows are dealt out, so that texts aren't shuffled.
+    docs = read(spark, root, "documents").select("doc_id", "text", (F.octet_length(text) + 8).cast("long").alias("size"),
+                                                 F.crc32(text).alias("text_crc32"))
+    return shard_rows(docs, shards).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                                           F.lit(None).cast("int").alias("grown_shard"))
 
 
 def line_deduplication(spark: SparkSession, root: str) -> DataFrame:

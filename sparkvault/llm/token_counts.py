@@ -17,6 +17,8 @@ from sparkvault.llm.words import NOT_SPACE, RollingHash, slices, utf8
 
 #: Entries of each table that a task remembers before it starts afresh.
 REMEMBERED = 300_000
+#: Bytes of text handled at once: the more, the fewer chunks are looked up twice.
+LARGE = 2 << 20
 #: Byte ends of non-ASCII white space: (last byte, byte before).
 _WIDE_SPACE = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 _WIDE_LEAD = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
@@ -165,7 +167,7 @@ def token_count(spark: SparkSession, text: Column, path: str) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = PrefixCounter(definition.value)
         for texts in batches:
-            yield pa.array(np.concatenate([np.zeros(0, np.int64), *(counter.column(part) for part in slices(texts))]))
+            yield pa.array(np.concatenate([np.zeros(0, np.int64), *(counter.column(part) for part in slices(texts, LARGE))]))
     return count(text)
 
 

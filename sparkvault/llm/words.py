@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; working arrays take about 40 times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BYTES = np.arange(256)
 #: Bytes other than the six ASCII white-space characters.
