@@ -91,7 +91,7 @@ def positive_flag(value: str | Column) -> Column:
 
 def family_role(family: str | Column) -> Column:
     """Normalised household role ('official', 'spouse', 'child') or NULL."""
-    norm = F.lower(F.trim(_col(family)))
+    norm = F.lower(F.regexp_replace(_col(family), r"^\s+|\s+$", ""))
     expr = None
     for text, role in FAMILY_ROLES.items():
         expr = (F.when(norm == text, F.lit(role)) if expr is None

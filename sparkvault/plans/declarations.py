@@ -123,41 +123,23 @@ def _feed_payload(df: DataFrame, feed: str, keys) -> DataFrame:
                      F.col("published_at").alias(f"{FEED_PREFIX[feed]}_published_at"))
 
 
-HOT_KEY_SETTING = "spark.sparkvault.hotKeyRows"
-
-
-def hot_key_rows(spark: SparkSession) -> int | None:
-    """Rows per join key above which merges salt the key (session setting).
-
-    Unset means plain sort-merge joins; set it where one household key may
-    hold a large share of a feed.
-    """
-    value = spark.conf.get(HOT_KEY_SETTING, None)
-    return int(value) if value else None
-
-
-def merge_asset_feeds(feeds: dict[str, DataFrame], with_times: bool = False,
-                      hot_rows: int | None = None) -> DataFrame:
+def merge_asset_feeds(feeds: dict[str, DataFrame], with_times: bool = False
+                      ) -> DataFrame:
     """Owned x used x cars per household member (null-safe, many-to-many).
 
-    Without ``with_times`` the publication times are left out.  ``hot_rows``
-    (default: the session setting) turns on salting of hot keys.
+    Without ``with_times`` the publication times are left out.
     """
-    spark = feeds["own_realty"].sparkSession
-    hot_rows = hot_key_rows(spark) if hot_rows is None else hot_rows
     parts = {}
     for feed in ("own_realty", "use_realty", "cars"):
         part = _feed_payload(feeds[feed], feed, MEMBER_KEYS)
         if not with_times:
             part = part.drop(f"{FEED_PREFIX[feed]}_published_at")
         parts[feed] = part
-    merged = null_safe_merge(parts["own_realty"], parts["use_realty"], MEMBER_KEYS,
-                             hot_key_rows=hot_rows)
-    return null_safe_merge(merged, parts["cars"], MEMBER_KEYS, hot_key_rows=hot_rows)
+    merged = null_safe_merge(parts["own_realty"], parts["use_realty"], MEMBER_KEYS)
+    return null_safe_merge(merged, parts["cars"], MEMBER_KEYS)
 
 
-def consolidate_feeds(feeds: dict[str, DataFrame], hot_rows: int | None = None
-                      ) -> DataFrame:
+def consolidate_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
     """The cleaned wide table: assets per member, then household income.
 
     Income joins on the five declaration keys (no ``family``), so it repeats
@@ -166,10 +148,9 @@ def consolidate_feeds(feeds: dict[str, DataFrame], hot_rows: int | None = None
     error).  One lazy plan: three shuffled joins and no materialisation.
     """
     incomes = drop_columns(feeds["incomes"], OBSOLETE_INCOME_COLUMNS)
-    hot_rows = hot_key_rows(incomes.sparkSession) if hot_rows is None else hot_rows
-    assets = merge_asset_feeds(feeds, with_times=True, hot_rows=hot_rows)
+    assets = merge_asset_feeds(feeds, with_times=True)
     income_part = _feed_payload(incomes, "incomes", JOIN_KEYS)
-    return null_safe_merge(assets, income_part, JOIN_KEYS, hot_key_rows=hot_rows)
+    return null_safe_merge(assets, income_part, JOIN_KEYS)
 
 
 def published_by(feeds: dict[str, DataFrame], moment: dt.datetime,

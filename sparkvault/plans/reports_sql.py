@@ -194,28 +194,7 @@ HAVING count(DISTINCT state_agency_short) > 1 OR count(DISTINCT state_agency_ful
 
 # --- over the vault and the mart ---------------------------------------------------
 
-DECLARATION_ASSET_TOTALS_SQL = f"""WITH {MART_CTE},
-t AS (
-  SELECT lda.declaration_hash,
-         sum(CASE WHEN own.asset_hash IS NOT NULL THEN {_area('own.meters')} ELSE 0 END)
-           AS own_m2,
-         count(own.asset_hash) AS own_n,
-         count(DISTINCT CASE WHEN own.country IS NOT NULL AND own.country NOT IN
-               ('Россия', 'Российская Федерация') THEN own.asset_hash END) AS foreign_n,
-         sum(CASE WHEN u.asset_hash IS NOT NULL THEN {_area('u.use_meters')} ELSE 0 END)
-           AS use_m2,
-         count(DISTINCT car.asset_hash) AS car_n
-  FROM l_declaration_asset lda
-  LEFT JOIN h_asset ha ON lda.asset_hash = ha.asset_hash
-  LEFT JOIN s_asset_own_realty own ON ha.asset_hash = own.asset_hash
-  LEFT JOIN s_asset_use_realty u ON ha.asset_hash = u.asset_hash
-  LEFT JOIN s_asset_car car ON ha.asset_hash = car.asset_hash
-  GROUP BY lda.declaration_hash)
-SELECT d.declaration_hash, CAST(coalesce(own_m2, 0) AS DOUBLE) AS total_own_m2,
-       coalesce(own_n, 0) AS own_properties_count,
-       coalesce(foreign_n, 0) AS foreign_properties,
-       CAST(coalesce(use_m2, 0) AS DOUBLE) AS total_use_m2, coalesce(car_n, 0) AS car_count
-FROM h_declaration d LEFT JOIN t ON d.declaration_hash = t.declaration_hash"""
+DECLARATION_ASSET_TOTALS_SQL = f"WITH {MART_CTE} SELECT * FROM totals"
 
 SPLIT_ASSET_KEY_SQL = f"""WITH {VAULT_CTE}
 SELECT asset_hash,

@@ -125,9 +125,11 @@ def _vault_table(name: str):
     def job(spark: SparkSession, root: str,
             load_date: dt.datetime = DEFAULT_LOAD_DATE) -> DataFrame:
         staged = D.stage_wide(D.wide_table(spark, root), load_date)
-        return D.build_vault(None, staged=staged)[name]
+        path = f"{vault_folder(spark)}/{name}"
+        D.build_vault(None, staged=staged)[name].write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
     job.__name__ = f"vault_{name}"
-    job.__doc__ = f"Vault table ``{name}`` of one load of the feeds under ``root``."
+    job.__doc__ = f"Replace vault table ``{name}`` from the feeds under ``root`` and return it."
     return job
 
 

@@ -45,6 +45,14 @@ def sink_csv(df: DataFrame, path: str, sep: str = ";") -> None:
      .csv(path))
 
 
+def _by_header(spark: SparkSession, path: str, names: Sequence[str], opts: dict) -> list[str]:
+    """The file's own column order; an unknown or missing column is an error."""
+    header = spark.read.options(**opts).option("inferSchema", "false").csv(path).columns
+    if sorted(header) != sorted(names):
+        raise ValueError(f"columns {sorted(set(header) ^ set(names))} of {path} are unknown, missing or repeated")
+    return header
+
+
 def scan_feed(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";",
               multiline: bool = True) -> DataFrame:
     """Read a headed delimited feed with its declared schema.
@@ -54,8 +62,9 @@ def scan_feed(spark: SparkSession, path: str, schema: T.StructType, sep: str = "
     large files across tasks.
     """
     opts = _csv_options(sep, multiline)
+    header = _by_header(spark, path, schema.names, opts)
     return (spark.read.options(**opts).option("nullValue", "").option("emptyValue", "")
-            .schema(schema).csv(path))
+            .schema(T.StructType([schema[name] for name in header])).csv(path).select(*schema.names))
 
 
 def scan_csv_tokens(spark: SparkSession, path: str, schema: T.StructType,
@@ -66,8 +75,9 @@ def scan_csv_tokens(spark: SparkSession, path: str, schema: T.StructType,
     Comparison with the tokens is exact (case-sensitive, no trimming), so
     ``' NA'`` or ``'-'`` stay text.
     """
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema])
     opts = _csv_options(sep, multiline)
+    as_text = T.StructType([T.StructField(name, T.StringType(), True)
+                            for name in _by_header(spark, path, schema.names, opts)])
     raw = spark.read.options(**opts).schema(as_text).csv(path)
     cols = []
     for f in schema:

@@ -74,9 +74,14 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Reading with the declared schema (not inferring) keeps types stable
     across deliveries; only the declared columns are scanned and Catalyst
-    prunes further to what a query uses.
+    prunes further to what a query uses.  A declared column that the file
+    lacks is an error: it would otherwise read as NULL.
     """
-    return spark.read.schema(FEED_SCHEMAS[name]).parquet(table_path(root, name))
+    path = table_path(root, name)
+    missing = set(FEED_SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{name} lacks the columns {sorted(missing)}")
+    return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
 
 
 def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sparkvault.operators import profile as P
@@ -139,25 +140,56 @@ def test_quality_checks_find_damage(spark):
     assert nn[("h_person", "person_hash")] == 0
 
 
-def test_incremental_load_is_restartable_and_insert_only(spark, small_root):
-    import tempfile
-
+def test_incremental_load_takes_late_records(spark, small_root, tmp_path):
+    """Records that arrive later with earlier or no publication times are loaded too."""
     from sparkvault.plans import incremental as I
-    target = tempfile.mkdtemp(prefix="incremental-")
-    cutoffs = [dt.datetime(2020, 1, 1), dt.datetime(2030, 1, 1)]
-    log = I.incremental_vault_load(spark, small_root, target, cutoffs)
-    again = I.incremental_vault_load(spark, small_root, target, cutoffs)
-    assert sorted(map(tuple, log.collect())) == sorted(map(tuple, again.collect()))
-    vault = I.incremental_vault(spark, target)
+    from sparkvault.plans import warehouse as W
+    from sparkvault.sources.feeds import FEED_IDS, read_feeds
+    feeds, target = read_feeds(spark, small_root), str(tmp_path)
+    first = {f: df.where(F.col(FEED_IDS[f]) % 3 != 0) for f, df in feeds.items()}
+    I.load_new_records(first, target, dt.datetime(2024, 1, 1))
+    (tmp_path / "h_asset" / "delivery=2").mkdir()  # as a stopped load leaves it
+    log = I.load_new_records(feeds, target, dt.datetime(2024, 1, 2))
+    assert log.select("delivery").distinct().count() == 2
+    assert I.load_new_records(feeds, target).count() == log.count()
+    vault, full = I.incremental_vault(spark, target), W.vault_tables(spark, small_root)
     for name, df in vault.items():
+        key = f"{name}_hash" if name.startswith("l_") else next(c for c in df.columns if c.endswith("_hash"))
+        assert full[name].join(df, key, "left_anti").count() == 0, name
         if not name.startswith("s_"):
-            key = df.columns[0]
             assert df.groupBy(key).count().where("count > 1").count() == 0, name
-    # Every hash of the full load is present after the last delivery.
-    from sparkvault.plans import warehouse as W
-    full = W.vault_h_declaration(spark, small_root)
-    missing = full.join(vault["h_declaration"], "declaration_hash", "left_anti")
-    assert missing.count() == 0
+
+
+def test_another_process_can_replace_saved_tables(spark, tmp_path):
+    """Dropping the table leaves its files, as an ended process with its own catalog does."""
+    from sparkvault.sources import catalog as C
+    for save in (C.save_table, lambda df, name: C.save_bucketed(df, name, "id", 3)):
+        for n in (5, 3):
+            save(spark.range(n), "replaced")
+            assert spark.table("replaced").count() == n
+            spark.sql("DROP TABLE replaced")
+    C.refresh_if_nonempty(spark.range(4), "kept")
+    spark.sql("DROP TABLE kept")
+    assert not C.refresh_if_nonempty(spark.range(0), "kept")
+    assert spark.table("kept").count() == 4
+
+
+def test_feed_without_a_declared_column_is_refused(spark, small_root, tmp_path):
+    from sparkvault.sources.feeds import read_feed
+    read_feed(spark, small_root, "cars").drop("family").write.parquet(str(tmp_path / "cars.parquet"))
+    with pytest.raises(ValueError, match="family"):
+        read_feed(spark, str(tmp_path), "cars")
+
+
+def test_csv_columns_follow_the_header(spark, tmp_path):
+    from pyspark.sql.types import _parse_datatype_string as schema
+
+    from sparkvault.sources.csv import scan_csv_tokens, scan_feed, sink_csv
+    sink_csv(spark.createDataFrame([("x", 1)], "b string, a int"), str(tmp_path / "f"), sep=";")
+    for scan in (scan_feed, scan_csv_tokens):
+        assert scan(spark, str(tmp_path / "f"), schema("a int, b string"), sep=";").first() == (1, "x")
+        with pytest.raises(ValueError, match="c"):
+            scan(spark, str(tmp_path / "f"), schema("a int, c string"), sep=";")
 
 
 def test_previous_in_group_matches_window_on_hot_group(spark):
@@ -179,21 +211,3 @@ def test_previous_in_group_matches_window_on_hot_group(spark):
     assert sorted(map(norm, got.collect())) == sorted(map(norm, exp.collect()))
 
 
-def test_salted_merge_equals_plain_merge_with_hot_keys(spark):
-    # Made-up rows: one key holds most of the left side, another most of
-    # the right side, NULL keys included; ids keep rows distinct.
-    rnd = random.Random(5)
-    left = [(i, "hot_l" if i % 3 else rnd.choice(["a", "b", None, "hot_r"]), i % 7)
-            for i in range(900)]
-    right = [(1000 + i, "hot_r" if i % 2 else rnd.choice(["a", "c", None, "hot_l"]), i % 5)
-             for i in range(700)]
-    lf = spark.createDataFrame(left, "lid int, k string, lv int")
-    rf = spark.createDataFrame(right, "rid int, k string, rv int")
-    plain = null_safe_merge(lf, rf, ["k"])
-    salted = null_safe_merge(lf, rf, ["k"], hot_key_rows=100, buckets=8)
-
-    def norm(r):
-        return tuple("<null>" if x is None else str(x) for x in r)
-    assert salted.columns == plain.columns
-    got, exp = sorted(map(norm, salted.collect())), sorted(map(norm, plain.collect()))
-    assert len(got) == len(exp) and got == exp

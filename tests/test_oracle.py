@@ -14,6 +14,9 @@ CASES = {
     "merge_asset_feeds": (W.merge_asset_feeds, S.MERGE_ASSET_FEEDS_SQL),
     "build_vault": (W.build_vault, S.BUILD_VAULT_SQL),
     "dashboard_mart": (W.dashboard_mart, S.DASHBOARD_MART_SQL),
+    "publish_mart_view": (W.publish_mart_view, S.DASHBOARD_MART_SQL),
+    "write_bucketed_vault": (W.write_bucketed_vault, S.DASHBOARD_MART_SQL),
+    "vault_etl_run": (W.vault_etl_run, S.VAULT_ETL_RUN_SQL),
     "point_in_time_mart": (W.point_in_time_mart, S.POINT_IN_TIME_MART_SQL),
     "vault_h_person": (W.vault_h_person, S.VAULT_H_PERSON_SQL),
     "vault_h_declaration": (W.vault_h_declaration, S.VAULT_H_DECLARATION_SQL),

@@ -27,9 +27,3 @@ def test_partitioning_does_not_change_the_mart(spark, small_root):
     assert _rows(a) == _rows(b)
 
 
-def test_salting_hot_household_keys_keeps_the_wide_table(spark, small_root):
-    from sparkvault.plans import declarations_sql as S
-    from tests.compare import assert_same_rows, duck
-    # A threshold of 2 rows makes every repeated household key "hot".
-    wide = D.consolidate_feeds(read_feeds(spark, small_root), hot_rows=2)
-    assert_same_rows(wide, duck(small_root), S.CONSOLIDATE_FEEDS_SQL)
