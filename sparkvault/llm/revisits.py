@@ -76,16 +76,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
                           F.coalesce(F.col("status") == 304, F.lit(False)).alias("is_revisit"))
     found = latest_responses(rows.where("url is not null and time is not null"))
     old = rows.where(~F.col("is_revisit")).select(F.col("record_id").alias("response_id"), F.col("headers").alias("old"), F.col("body").alias("old_body"))
-    linked = found.join(old, "response_id")
-    both = rows.join(linked, "record_id", "left")
+    # Only revisits are joined; full records and their bodies stay where they are.
+    both = rows.where("is_revisit").join(found, "record_id", "left").join(old, "response_id", "left")
     tag = lambda headers: F.regexp_replace(_header(headers, "etag"), "^W/", "")
     same_tag = tag("headers") == tag("old")
     same_time = _header("headers", "last-modified") == _header("old", "last-modified")
-    outcome = (F.when(~F.col("is_revisit"), "response").when(F.col("response_id").isNull(), "no_response")
+    outcome = (F.when(F.col("response_id").isNull(), "no_response")
                .when(F.coalesce(same_tag, same_time), "resolved")
                .when(F.coalesce(same_tag, same_time).isNull(), "no_validator").otherwise("changed"))
     done = F.col("outcome") == "resolved"
-    return (both.withColumn("outcome", outcome)
-            .select("record_id", "url", "time", F.when(done, 200).otherwise(F.col("status")).alias("status"),
-                    F.when(done, _merged("old", "headers")).otherwise(F.col("headers")).alias("headers"),
-                    F.when(done, F.col("old_body")).otherwise(F.col("body")).alias("body"), "response_id", "outcome"))
+    resolved = (both.withColumn("outcome", outcome)
+                .select("record_id", "url", "time", F.when(done, 200).otherwise(F.col("status")).alias("status"),
+                        F.when(done, _merged("old", "headers")).otherwise(F.col("headers")).alias("headers"),
+                        F.when(done, F.col("old_body")).otherwise(F.col("body")).alias("body"), "response_id", "outcome"))
+    full = rows.where(~F.col("is_revisit")).drop("is_revisit")
+    return full.withColumn("response_id", F.lit(None).cast(resolved.schema["response_id"].dataType)).withColumn(
+        "outcome", F.lit("response")).unionByName(resolved)
