@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from sparkvault.plans import incremental, reports, warehouse
+from sparkvault.plans import households, incremental, reports, warehouse
 from sparkvault.session import build_session
 from sparkvault.streaming import jobs as streaming
 
-MODULES = (warehouse, reports, incremental, streaming)
+MODULES = (warehouse, reports, households, incremental, streaming)
 
 
 def jobs() -> dict:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkvault.functions.expressions import income_band, is_foreign, parse_area
@@ -22,6 +22,8 @@ from sparkvault.operators.history import latest_version
 # Decimal type used to sum parsed areas before the final cast to double, so
 # sums do not depend on partitioning.
 AREA_SUM = "decimal(38,4)"
+# Tasks that share the links of one asset.
+SPREAD = 16
 
 MART_COLUMNS = (
     "declaration_hash", "person_hash", "year", "name", "ministry", "position", "gender",
@@ -48,32 +50,40 @@ def asset_side(vault: Mapping[str, DataFrame]) -> DataFrame:
             .join(car, F.col("_ha_hash") == F.col("_car_hash"), "left"))
 
 
+def asset_totals(vault: Mapping[str, DataFrame]) -> DataFrame:
+    """What one link to each asset adds to a declaration; one row per asset."""
+    own, no_area = F.col("_own_hash").isNotNull(), F.lit(0).cast("decimal(18,4)")
+    return asset_side(vault).groupBy("_ha_hash").agg(
+        F.sum(F.when(own, parse_area("meters")).otherwise(no_area)).alias("own_m2"),
+        F.count("_own_hash").alias("own_n"),
+        F.max((own & is_foreign("country")).cast("int")).alias("foreign_n"),
+        F.sum(F.when(F.col("_use_hash").isNotNull(), parse_area("use_meters")).otherwise(no_area)).alias("use_m2"),
+        F.max(F.col("_car_hash").isNotNull().cast("int")).alias("car_n"))
+
+
 def declaration_asset_totals(vault: Mapping[str, DataFrame]) -> DataFrame:
     """Per linked declaration: areas and asset counts over its asset links.
 
     Owned area and owned count add up over link rows; foreign and car
-    counts are distinct assets.  Rows are aggregated per (declaration,
-    asset) first and then per declaration, both with map-side combine, which
-    avoids the row expansion of two distinct aggregates.
+    counts are distinct assets.  All flats of a year are one asset, so a few
+    assets hold a large share of the links.  Each asset's row is therefore
+    repeated ``SPREAD`` times, and its links are dealt to the copies by
+    declaration, so no task gets all links of an asset.
     """
-    lda = vault["l_declaration_asset"].select("declaration_hash", "asset_hash")
-    joined = lda.join(asset_side(vault), F.col("asset_hash") == F.col("_ha_hash"), "left")
-    own_present = F.col("_own_hash").isNotNull()
-    per_asset = joined.groupBy("declaration_hash", "asset_hash").agg(
-        F.sum(F.when(own_present, parse_area("meters"))
-              .otherwise(F.lit(0).cast("decimal(18,4)"))).alias("own_m2"),
-        F.count("_own_hash").alias("own_n"),
-        F.max((own_present & is_foreign("country")).cast("int")).alias("foreign_n"),
-        F.sum(F.when(F.col("_use_hash").isNotNull(), parse_area("use_meters"))
-              .otherwise(F.lit(0).cast("decimal(18,4)"))).alias("use_m2"),
-        F.max(F.col("_car_hash").isNotNull().cast("int")).alias("car_n"),
-    )
-    return per_asset.groupBy("declaration_hash").agg(
-        F.sum("own_m2").cast(AREA_SUM).alias("total_own_m2"),
-        F.sum("own_n").alias("own_properties_count"),
-        F.sum("foreign_n").cast("bigint").alias("foreign_properties"),
-        F.sum("use_m2").cast(AREA_SUM).alias("total_use_m2"),
-        F.sum("car_n").cast("bigint").alias("car_count"),
+    links = (vault["l_declaration_asset"].groupBy("declaration_hash", "asset_hash").agg(F.count(F.lit(1)).alias("_links"))
+             .withColumn("_copy", F.pmod(F.xxhash64("declaration_hash"), F.lit(SPREAD)).cast("int")))
+    assets = asset_totals(vault).withColumn("_of", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    joined = links.join(assets, (F.col("asset_hash") == F.col("_ha_hash")) & (F.col("_copy") == F.col("_of")), "left")
+
+    def total(column: str) -> Column:
+        return F.sum(F.coalesce(column, F.lit(0)) * F.col("_links"))
+
+    return joined.groupBy("declaration_hash").agg(
+        total("own_m2").cast(AREA_SUM).alias("total_own_m2"),
+        total("own_n").alias("own_properties_count"),
+        F.sum(F.coalesce("foreign_n", F.lit(0))).cast("bigint").alias("foreign_properties"),
+        total("use_m2").cast(AREA_SUM).alias("total_use_m2"),
+        F.sum(F.coalesce("car_n", F.lit(0))).cast("bigint").alias("car_count"),
     )
 
 

@@ -317,3 +317,16 @@ WITH r AS (
 SELECT income_id, name, state_agency, year, published_at AS load_date,
        sha256({_DECL_BK}) AS declaration_hash
 FROM r WHERE rn = 1 OR prev IS DISTINCT FROM payload"""
+
+# Every asset record by what became of it: loaded, incomplete or hidden.
+RECONCILE_VAULT_WITH_FEEDS_SQL = f"""WITH {VAULT_CTE},
+records AS (
+  SELECT 'own_realty' AS feed, year, type IS NULL OR own_type IS NULL AS lacking,
+         own_id IN (SELECT own_id FROM staged WHERE asset_type = 'OWN_REALTY' AND own_id IS NOT NULL) AS found FROM own_realty
+  UNION ALL SELECT 'use_realty', year, use_type IS NULL,
+         use_id IN (SELECT use_id FROM staged WHERE asset_type = 'USE_REALTY' AND use_id IS NOT NULL) FROM use_realty
+  UNION ALL SELECT 'cars', year, car IS NULL,
+         car_id IN (SELECT car_id FROM staged WHERE asset_type = 'CAR' AND car_id IS NOT NULL) FROM cars)
+SELECT feed, year, count(*) AS records, count(*) FILTER (found) AS loaded,
+       count(*) FILTER (NOT found AND lacking) AS incomplete, count(*) FILTER (NOT found AND NOT lacking) AS hidden
+FROM records GROUP BY feed, year"""

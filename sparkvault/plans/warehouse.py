@@ -9,6 +9,8 @@ tables write to the session catalog or below the shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,11 +23,14 @@ from sparkvault.operators.vault import order_key
 from sparkvault.plans import declarations as D
 from sparkvault.session import checkpoint_dir, materialize
 from sparkvault.sources import catalog as C
+from sparkvault.sources.csv import scan_csv_tokens, scan_feed, sink_csv
+from sparkvault.sources.feeds import ASSET_FEEDS, FEED_IDS, FEED_SCHEMAS, FEEDS, read_feeds
 from sparkvault.spec import DEFAULT_LOAD_DATE
 
 SERVING_TABLE = "dm_dashboard_serving"
 SERVING_ORDER = ("year", "ministry", "position")
 MART_KEY = ("declaration_hash", "person_hash")
+SERVING_COLUMNS = M.MART_COLUMNS + ("avg_property_size", "has_foreign_property")
 
 _STAGE_PERSON_COLS = ("income_id", "own_id", "use_id", "car_id", "name", "gender",
                       "married", "children", "position", "state_agency_short",
@@ -53,14 +58,31 @@ def consolidate_feeds(spark: SparkSession, root: str, target: str | None = None
     The feeds are read with their declared schemas and merged in one plan;
     the result replaces ``target`` (Parquet) and is returned as read back.
     """
+    return _write_wide(D.wide_table(spark, root), target)
+
+
+def _write_wide(wide: DataFrame, target: str | None) -> DataFrame:
+    spark = wide.sparkSession
     target = target or wide_folder(spark)
-    D.wide_table(spark, root).write.mode("overwrite").parquet(target)
+    wide.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
+def ingest_feed_files(spark: SparkSession, files: Mapping[str, str], target: str | None = None) -> DataFrame:
+    """Write the wide table from the source system's own ``;``-separated feed files.
+
+    ``files`` maps each feed to its file or folder.  Columns are found by
+    their headers, cleaned or as the source system names them; the usual
+    missing-value texts become NULL.  All four headers are checked before
+    anything is written: a missing or unknown column is an error.
+    """
+    feeds = {name: scan_csv_tokens(spark, files[name], FEED_SCHEMAS[name], sep=";", renamed=D.source_header_names())
+             for name in FEEDS}
+    return _write_wide(D.consolidate_feeds(feeds), target)
+
+
 def merge_asset_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Owned x used x cars per household member, without income."""
-    from sparkvault.sources.feeds import read_feeds
     return D.merge_asset_feeds(read_feeds(spark, root))
 
 
@@ -248,6 +270,28 @@ def serving_mart(spark: SparkSession, root: str, table: str = SERVING_TABLE) ->
     return publish_serving(dashboard_mart(spark, root, publish=False), table)
 
 
+def refresh_serving_years(feeds: dict[str, DataFrame], arrived: dict[str, DataFrame], table: str,
+                          load_date: dt.datetime = DEFAULT_LOAD_DATE) -> DataFrame:
+    """Publish the years that newly ``arrived`` records concern; return the serving table.
+
+    ``feeds`` holds all records, the new ones included.  Every key of the
+    vault contains the declaration year, so a year's mart rows depend on that
+    year's records alone: only those are read and consolidated, and only
+    their partitions of the table are replaced.  A NULL year is a year.
+    """
+    years = reduce(DataFrame.unionByName, [df.select(F.col("year").alias("_year")) for df in arrived.values()]).distinct()
+    # One row per declaration year.
+    affected = [r[0] for r in years.collect()]
+    if affected:
+        concerned = F.col("year").isin([y for y in affected if y is not None])
+        if None in affected:
+            concerned = concerned | F.col("year").isNull()
+        wide = D.consolidate_feeds({name: df.where(concerned) for name, df in feeds.items()})
+        staged = materialize(D.stage_for_vault(wide, load_date), "staged")
+        C.replace_partitions(to_serving(D.dashboard_mart(D.build_vault(None, staged=staged))), table, "year")
+    return feeds["incomes"].sparkSession.table(table).select(*SERVING_COLUMNS)
+
+
 # --- catalog load and the mart view -------------------------------------
 
 def _latest_sql(table: str, key: str) -> str:
@@ -264,8 +308,8 @@ def _area_sql(c: str) -> str:
 def mart_view_sql(prefix: str = "") -> str:
     """Spark SQL of the dashboard mart over saved vault tables.
 
-    Same plan shape as the DataFrame mart: assets aggregated per
-    declaration, latest versions by rank windows, multiplicity applied after
+    Same plan shape as the DataFrame mart: links of one asset spread over
+    several tasks and aggregated per declaration, latest versions by rank windows, multiplicity applied after
     the person join.
     """
     t = {n: f"{prefix}{n}" for n in D.VAULT_TABLES}
@@ -281,7 +325,7 @@ assets AS (
   LEFT JOIN use ON ha.asset_hash = use.asset_hash
   LEFT JOIN car ON ha.asset_hash = car.asset_hash),
 per_asset AS (
-  SELECT lda.declaration_hash, lda.asset_hash,
+  SELECT ha_hash,
          sum(CASE WHEN own_hash IS NOT NULL THEN {_area_sql('meters')}
              ELSE CAST(0 AS decimal(18,4)) END) AS own_m2,
          count(own_hash) AS own_n,
@@ -290,12 +334,17 @@ per_asset AS (
          sum(CASE WHEN use_hash IS NOT NULL THEN {_area_sql('use_meters')}
              ELSE CAST(0 AS decimal(18,4)) END) AS use_m2,
          max(CAST(car_hash IS NOT NULL AS int)) AS car_n
-  FROM {t['l_declaration_asset']} lda LEFT JOIN assets ON lda.asset_hash = assets.ha_hash
-  GROUP BY lda.declaration_hash, lda.asset_hash),
+  FROM assets GROUP BY ha_hash),
+spread AS (SELECT *, explode(sequence(0, {M.SPREAD - 1})) AS part FROM per_asset),
+links AS (
+  SELECT declaration_hash, asset_hash, count(*) AS copies,
+         CAST(pmod(xxhash64(declaration_hash), {M.SPREAD}) AS int) AS part
+  FROM {t['l_declaration_asset']} GROUP BY declaration_hash, asset_hash),
 totals AS (
-  SELECT declaration_hash AS t_hash, sum(own_m2) AS own_m2, sum(own_n) AS own_n,
-         sum(foreign_n) AS foreign_n, sum(use_m2) AS use_m2, sum(car_n) AS car_n
-  FROM per_asset GROUP BY declaration_hash),
+  SELECT declaration_hash AS t_hash, sum(own_m2 * copies) AS own_m2, sum(own_n * copies) AS own_n,
+         sum(foreign_n) AS foreign_n, sum(use_m2 * copies) AS use_m2, sum(car_n) AS car_n
+  FROM links LEFT JOIN spread ON asset_hash = ha_hash AND links.part = spread.part
+  GROUP BY declaration_hash),
 sd AS {_latest_sql(t['s_declaration'], 'declaration_hash')},
 sp AS {_latest_sql(t['s_person'], 'person_hash')},
 grouped AS (
@@ -478,6 +527,32 @@ def person_key_fragmentation(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("person_keys") > 1))
 
 
+def reconcile_vault_with_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset feed and year: records that reach the vault, and why others don't.
+
+    A record is loaded when a wide row that holds it is tagged as its kind of
+    asset, incomplete when it lacks what that tag needs, and hidden when all its
+    wide rows are tagged as another kind.
+    """
+    feeds = read_feeds(spark, root)
+    rules = {rule.tag: rule for rule in D.ASSET.rules}
+    tags = {"own_realty": "OWN_REALTY", "use_realty": "USE_REALTY", "cars": "CAR"}
+    held = [F.when(F.col(D.ASSET.type_col) == tag, F.struct(F.lit(feed).alias("_feed"), F.col(FEED_IDS[feed]).alias("_id")))
+            for feed, tag in tags.items()]
+    loaded = (D.stage_assets(D.consolidate_feeds(feeds)).select(F.coalesce(*held).alias("_held"))
+              .select("_held.*").distinct())
+    records = reduce(DataFrame.unionByName, [
+        feeds[feed].select(F.lit(feed).alias("feed"), "year", F.col(FEED_IDS[feed]).alias("id"),
+                           reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in rules[tags[feed]].required]).alias("complete"))
+        for feed in ASSET_FEEDS])
+    found = F.col("_id").isNotNull()
+    return (records.join(loaded, (F.col("feed") == F.col("_feed")) & (F.col("id") == F.col("_id")), "left")
+            .groupBy("feed", "year").agg(
+                F.count(F.lit(1)).alias("records"), F.count_if(found).alias("loaded"),
+                F.count_if(~found & ~F.col("complete")).alias("incomplete"),
+                F.count_if(~found & F.col("complete")).alias("hidden")))
+
+
 # --- delimited export -----------------------------------------------------
 
 def sink_csv_roundtrip(spark: SparkSession, root: str, target: str | None = None,
@@ -487,7 +562,6 @@ def sink_csv_roundtrip(spark: SparkSession, root: str, target: str | None = None
     ``target`` (default: a fixed folder below the checkpoint folder) is
     replaced on every run, so writing twice leaves one copy.
     """
-    from sparkvault.sources.csv import scan_feed, sink_csv
     target = target or f"{checkpoint_dir(spark)}/sparkvault/wide_csv"
     wide = D.wide_table(spark, root)
     sink_csv(wide, target, sep=sep)

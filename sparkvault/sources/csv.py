@@ -7,7 +7,7 @@ break, and inner quotes are doubled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +31,12 @@ def _csv_options(sep: str, multiline: bool) -> dict:
     }
 
 
-def sink_csv(df: DataFrame, path: str, sep: str = ";") -> None:
+def sink_csv(df: DataFrame, path: str, sep: str = ";", file_rows: int = 1_000_000) -> None:
     """Write ``df`` as headed delimited files, replacing whatever ``path`` held.
 
+    Files hold at most ``file_rows`` rows: a file with line breaks inside its
+    fields is read back by one task.
+
     No row-index column is written; white space is kept; NULL is an empty
     field; fields holding the separator, a quote or a line break are quoted.
     """
@@ -41,13 +44,15 @@ def sink_csv(df: DataFrame, path: str, sep: str = ";") -> None:
     opts.pop("multiLine")
     opts.pop("mode")
     (df.write.mode("overwrite").options(**opts)
-     .option("quoteAll", "false").option("emptyValue", '""').option("nullValue", "")
+     .option("maxRecordsPerFile", str(file_rows)).option("quoteAll", "false").option("emptyValue", '""').option("nullValue", "")
      .csv(path))
 
 
-def _by_header(spark: SparkSession, path: str, names: Sequence[str], opts: dict) -> list[str]:
-    """The file's own column order; an unknown or missing column is an error."""
+def _by_header(spark: SparkSession, path: str, names: Sequence[str], opts: dict,
+               renamed: Mapping[str, str] | None = None) -> list[str]:
+    """The file's own column order, after renaming; an unknown or missing column is an error."""
     header = spark.read.options(**opts).option("inferSchema", "false").csv(path).columns
+    header = [(renamed or {}).get(name, name) for name in header]
     if sorted(header) != sorted(names):
         raise ValueError(f"columns {sorted(set(header) ^ set(names))} of {path} are unknown, missing or repeated")
     return header
@@ -69,15 +74,17 @@ def scan_feed(spark: SparkSession, path: str, schema: T.StructType, sep: str = "
 
 def scan_csv_tokens(spark: SparkSession, path: str, schema: T.StructType,
                     sep: str = ",", tokens: Sequence[str] = MISSING_TOKENS,
-                    multiline: bool = True) -> DataFrame:
+                    multiline: bool = True, renamed: Mapping[str, str] | None = None) -> DataFrame:
     """Read every field as text, turn missing-value tokens into NULL, then type.
 
+    ``renamed`` maps headers of the file to the names in ``schema``.
+
     Comparison with the tokens is exact (case-sensitive, no trimming), so
     ``' NA'`` or ``'-'`` stay text.
     """
     opts = _csv_options(sep, multiline)
     as_text = T.StructType([T.StructField(name, T.StringType(), True)
-                            for name in _by_header(spark, path, schema.names, opts)])
+                            for name in _by_header(spark, path, schema.names, opts, renamed)])
     raw = spark.read.options(**opts).schema(as_text).csv(path)
     cols = []
     for f in schema:

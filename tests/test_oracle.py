@@ -3,6 +3,8 @@
 import pytest
 
 from sparkvault.plans import declarations_sql as S
+from sparkvault.plans import households as H
+from sparkvault.plans import households_sql as HS
 from sparkvault.plans import reports as R
 from sparkvault.plans import reports_sql as RS
 from sparkvault.plans import warehouse as W
@@ -75,6 +77,9 @@ CASES = {
                                   S.STAGE_DECLARATION_NATURAL_SQL),
     "legacy_positional_links": (W.legacy_positional_links, S.LEGACY_POSITIONAL_LINKS_SQL),
     "display_labels": (R.display_labels, S.DISPLAY_LABELS_SQL),
+    "resolve_officials": (H.resolve_officials, HS.RESOLVE_OFFICIALS_SQL),
+    "household_asset_changes": (H.household_asset_changes, HS.HOUSEHOLD_ASSET_CHANGES_SQL),
+    "reconcile_vault_with_feeds": (W.reconcile_vault_with_feeds, RS.RECONCILE_VAULT_WITH_FEEDS_SQL),
     "publication_stream_counts": (ST.publication_stream_counts,
                                   RS.PUBLICATION_STREAM_COUNTS_SQL),
     "declaration_satellite_history": (ST.declaration_satellite_history,

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
+from sparkvault.operators.mart import declaration_asset_totals
 from sparkvault.plans import declarations as D
 from sparkvault.plans import reports as R
 from sparkvault.plans import warehouse as W
@@ -43,7 +45,8 @@ ODD_CASES = ["consolidate_feeds", "dashboard_mart", "vault_s_person", "vault_s_d
              "vault_l_declaration_asset", "duplicate_feed_records", "income_corrections",
              "validity_intervals", "latest_satellite_rows", "declaration_asset_totals",
              "income_quartiles_by_ministry_year", "year_over_year_income_change",
-             "monthly_income_value_counts", "late_record_counts", "person_key_fragmentation"]
+             "monthly_income_value_counts", "late_record_counts", "person_key_fragmentation",
+             "resolve_officials", "household_asset_changes", "reconcile_vault_with_feeds"]
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +63,6 @@ def test_odd_tables_match_reference_sql(spark, odd_root, odd_con, name):
 
 
 def test_bucketed_vault_removes_most_mart_shuffles(spark, small_root):
-    import re
     saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled",
                                             "spark.sql.autoBroadcastJoinThreshold")}
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -74,3 +76,17 @@ def test_bucketed_vault_removes_most_mart_shuffles(spark, small_root):
     n_bucketed = len(re.findall(r"Exchange hashpartitioning", bucketed))
     n_plain = len(re.findall(r"Exchange hashpartitioning", plain))
     assert n_bucketed * 2 <= n_plain, (n_bucketed, n_plain)
+
+
+def test_links_of_one_asset_are_spread_over_tasks(spark, small_root):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    for k, v in zip(saved, ("false", "-1")):
+        spark.conf.set(k, v)
+    try:
+        plan = _plan(declaration_asset_totals(W.vault_tables(spark, small_root)))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    joined = [line for line in plan.splitlines() if "SortMergeJoin [asset_hash" in line]
+    assert len(joined) == 1 and "_copy" in joined[0]
+    assert re.search(r"Exchange hashpartitioning\(asset_hash#\d+, _copy#\d+", plan)

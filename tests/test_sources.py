@@ -4,9 +4,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
+from sparkvault.plans import warehouse as W
 from sparkvault.sources import catalog as C
 from sparkvault.sources.csv import scan_csv_tokens, scan_feed, sink_csv
-from sparkvault.sources.feeds import FEED_SCHEMAS, read_feed
+from sparkvault.sources.feeds import FEED_SCHEMAS, read_feed, read_feeds
 
 TS = dt.datetime(2020, 5, 10, 9, 54, 12, 762786)
 
@@ -75,3 +78,35 @@ def test_load_layers_reports_counts(spark):
     tables = {"h_x": spark.range(3), "l_x_y": spark.range(2), "s_x": spark.range(4)}
     got = [tuple(r) for r in C.load_layers(tables, ["h_x", "l_x_y", "s_x"]).collect()]
     assert got == [("hub", "h_x", 3), ("link", "l_x_y", 2), ("satellite", "s_x", 4)]
+
+
+def _text_feeds(spark, root, folder, change=None):
+    """The feeds as ``;``-separated files; ``change`` alters one before it is written."""
+    files = {}
+    for name, df in read_feeds(spark, root).items():
+        files[name] = os.path.join(folder, name)
+        sink_csv(change(name, df) if change else df, files[name])
+    return files
+
+
+def test_ingest_fails_on_a_missing_column_before_writing(spark, small_root, tmp_path):
+    files = _text_feeds(spark, small_root, str(tmp_path),
+                        lambda name, df: df.drop("diff_monthly_income_child") if name == "incomes" else df)
+    with pytest.raises(ValueError, match="diff_monthly_income_child"):
+        W.ingest_feed_files(spark, files, str(tmp_path / "wide"))
+    assert not (tmp_path / "wide").exists()
+
+
+def test_yearly_refresh_leaves_other_years_files(spark, small_root):
+    feeds, table = read_feeds(spark, small_root), "serving_by_year_test"
+    W.refresh_serving_years(feeds, feeds, table, dt.datetime(2022, 1, 1))
+    before = {f for f in spark.table(table).inputFiles()}
+    rows = spark.table(table).count()
+    W.refresh_serving_years(feeds, {"cars": feeds["cars"].where("year = 2020")}, table)
+    after = spark.table(table)
+    assert after.count() == rows
+    kept = {f for f in before if "year=2020" not in f}
+    assert kept and kept <= set(after.inputFiles())
+    assert {r[0] for r in after.where("declaration_load_date > '2022-01-01'").select("year").distinct().collect()} == {2020}
+    W.refresh_serving_years(feeds, {"cars": feeds["cars"].limit(0)}, table)
+    assert set(spark.table(table).inputFiles()) == set(after.inputFiles())
