@@ -21,7 +21,7 @@ from sparkvault.operators import mart as M
 from sparkvault.operators.quality import check_not_null as _check_not_null
 from sparkvault.operators.vault import order_key
 from sparkvault.plans import declarations as D
-from sparkvault.session import checkpoint_dir, materialize
+from sparkvault.session import checkpoint_dir, materialize, work_tables_removed
 from sparkvault.sources import catalog as C
 from sparkvault.sources.csv import scan_csv_tokens, scan_feed, sink_csv
 from sparkvault.sources.feeds import ASSET_FEEDS, FEED_IDS, FEED_SCHEMAS, FEEDS, read_feeds
@@ -172,6 +172,7 @@ def vault_folder(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark)}/sparkvault/vault"
 
 
+@work_tables_removed()
 def build_vault(spark: SparkSession, root: str, target: str | None = None,
                 load_date: dt.datetime = DEFAULT_LOAD_DATE,
                 source: str = D.SOURCE) -> DataFrame:
@@ -265,11 +266,13 @@ def publish_serving(mart: DataFrame, table: str = SERVING_TABLE) -> DataFrame:
     return mart.sparkSession.table(table)
 
 
+@work_tables_removed()
 def serving_mart(spark: SparkSession, root: str, table: str = SERVING_TABLE) -> DataFrame:
     """Publish the mart to the serving table (kept when the mart is empty)."""
     return publish_serving(dashboard_mart(spark, root, publish=False), table)
 
 
+@work_tables_removed()
 def refresh_serving_years(feeds: dict[str, DataFrame], arrived: dict[str, DataFrame], table: str,
                           load_date: dt.datetime = DEFAULT_LOAD_DATE) -> DataFrame:
     """Publish the years that newly ``arrived`` records concern; return the serving table.
@@ -380,6 +383,7 @@ SELECT declaration_hash, person_hash, year, name, ministry, position, gender, ma
 FROM grouped"""
 
 
+@work_tables_removed()
 def vault_etl_run(spark: SparkSession, root: str,
                   load_date: dt.datetime = DEFAULT_LOAD_DATE,
                   source: str = D.SOURCE) -> DataFrame:
@@ -404,6 +408,7 @@ def publish_mart_view(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(D.MART_VIEW)
 
 
+@work_tables_removed()
 def write_bucketed_vault(spark: SparkSession, root: str, buckets: int = 16,
                          prefix: str = "bk_") -> DataFrame:
     """Save the vault bucketed by hash key and sorted by key and load time, then

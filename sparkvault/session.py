@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,14 +38,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     This is ``spark.checkpoint.dir`` when the cluster names one (or the
     context's checkpoint folder).  Otherwise it is a folder below the
-    session's warehouse, which must be shared storage anyway since saved
-    tables live there.
+    session's warehouse; on a cluster, a warehouse on a machine's own disk is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        one_machine = re.match(r"local(\[|$)", spark.sparkContext.master)
+        if warehouse.startswith(("file:", "/")) and not one_machine:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = f"{warehouse.rstrip('/')}/_sparkvault_checkpoints"
     return path.rstrip("/")
 
@@ -70,5 +76,27 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """
     spark = df.sparkSession
     path = work_path(spark, name)
+    if (made := _made.get()) is not None:
+        made.append((spark, path))
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+_made: ContextVar[list | None] = ContextVar("made", default=None)
+
+
+@contextmanager
+def work_tables_removed() -> Iterator[None]:
+    """Remove what ``materialize`` writes in this block when the block ends.
+
+    For jobs, also as a decorator, whose results no longer read those tables.
+    """
+    made: list = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for spark, path in made:
+            hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

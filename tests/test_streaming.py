@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import pathlib
 import tempfile
 
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ def _deliver(spark, df, folder, name):
     df.write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def _files(folder):
+    return {str(p): p.stat().st_mtime_ns for p in pathlib.Path(folder, "data").rglob("part-*")}
+
+
 def _brute_force_history(rows):
     """Versions by walking each key's records in publication order."""
     by_key = {}
@@ -48,11 +53,14 @@ def test_history_is_independent_of_arrival_order(spark, small_root):
     work = tempfile.mkdtemp(prefix="history-")
     _deliver(spark, late_first, root, "incomes")
     run_declaration_history(spark, root, f"{work}/data", f"{work}/state", buckets=8)
+    before = _files(work)
     _deliver(spark, early, root, "incomes")
     hist = run_declaration_history(spark, root, f"{work}/data", f"{work}/state", buckets=8)
     got = {r["income_id"] for r in hist.collect()}
     assert got == _brute_force_history(incomes.collect())
     assert hist.count() == len(got)
+    after = _files(work)
+    assert before and all(after.get(path) == changed for path, changed in before.items())
 
 
 def test_publication_counts_match_batch(spark, small_root):
