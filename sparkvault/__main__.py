@@ -10,6 +10,7 @@ feed tables.  The result is written to PATH (replacing it) or, without
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from sparkvault.plans import households, incremental, reports, warehouse
@@ -25,10 +26,11 @@ def jobs() -> dict:
     for module in MODULES:
         for name in dir(module):
             fn = getattr(module, name)
-            code = getattr(fn, "__code__", None)
-            if name.startswith("_") or code is None:
+            if name.startswith("_") or not inspect.isfunction(fn):
                 continue
-            required = code.co_argcount - len(fn.__defaults__ or ())
+            written = inspect.unwrap(fn)  # below decorators
+            code = written.__code__
+            required = code.co_argcount - len(written.__defaults__ or ())
             if (code.co_varnames[:2] == ("spark", "root") and required == 2
                     and fn.__annotations__.get("return") == "DataFrame"):
                 found.setdefault(name, fn)

@@ -31,17 +31,6 @@ def audit_columns(df: DataFrame, load_date: dt.datetime, source: str) -> DataFra
     })
 
 
-AUDIT_AND_VALIDITY = ("load_date", "source", "valid_from", "valid_to")
-
-
-def select_payload(df: DataFrame, cols: Sequence[str], keep_hash: bool = True) -> DataFrame:
-    """Project ``cols`` in declared order, leaving out audit and validity
-    columns and, unless ``keep_hash``, every column whose name holds ``_hash``."""
-    keep = [c for c in cols if c not in AUDIT_AND_VALIDITY
-            and (keep_hash or "_hash" not in c)]
-    return df.select(*keep)
-
-
 def order_key(order_cols: Sequence[str]) -> Column:
     """Row order as a struct, NULL ids counting as -1."""
     return F.struct(*[F.coalesce(F.col(c), F.lit(-1)).alias(c) for c in order_cols])

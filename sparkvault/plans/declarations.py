@@ -18,6 +18,8 @@ Keys follow the source system's conventions, lossy as they are:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from sparkvault.operators import vault as V
 from sparkvault.operators.consolidate import drop_columns, null_safe_merge, rename_columns
 from sparkvault.operators.mart import dashboard_mart as _dashboard_mart
 from sparkvault.sources.feeds import (
-    FEED_IDS, FEED_PREFIX, INCOME_MEASURES, JOIN_KEYS, MEMBER_KEYS,
+    ASSET_FEEDS, FEED_IDS, FEED_PREFIX, INCOME_MEASURES, JOIN_KEYS, MEMBER_KEYS,
     OBSOLETE_INCOME_COLUMNS, read_feeds,
 )
 from sparkvault.spec import (
@@ -153,6 +155,17 @@ def consolidate_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
     return null_safe_merge(assets, income_part, JOIN_KEYS)
 
 
+def household_combinations(feeds: dict[str, DataFrame], income_cols: Sequence[str]) -> DataFrame:
+    """Distinct declaration keys and ``income_cols`` of the wide table.
+
+    Feeds are reduced to distinct values before they are joined, so nothing
+    is multiplied by the number of a household's assets.
+    """
+    assets = reduce(DataFrame.unionByName, [feeds[f].select(*JOIN_KEYS) for f in ASSET_FEEDS]).distinct()
+    incomes = feeds["incomes"].select(*JOIN_KEYS, *income_cols).distinct()
+    return null_safe_merge(assets, incomes, JOIN_KEYS)
+
+
 def published_by(feeds: dict[str, DataFrame], moment: dt.datetime,
                  inclusive: bool = True) -> dict[str, DataFrame]:
     """Only records published at (or, if not ``inclusive``, strictly before)

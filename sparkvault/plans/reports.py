@@ -6,7 +6,6 @@ feed tables) and returns a DataFrame.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -81,7 +80,12 @@ def approx_income_quartiles(spark: SparkSession, root: str,
 
 
 def display_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Display label of every wide-table column (the column name when unlabelled)."""
+    """Display label of every wide-table column (the column name when unlabelled).
+
+    The wide table with these labels as column names becomes the session view
+    ``wide_labelled``.
+    """
+    labelled_wide_table(spark, root).createOrReplaceTempView("wide_labelled")
     return column_labels(D.wide_table(spark, root), read_labels(spark, root))
 
 
@@ -347,10 +351,6 @@ def top_earners_per_ministry(spark: SparkSession, root: str, k: int = 10) -> Dat
                     "declaration_hash", "person_hash", "name", "income_official"))
 
 
-def point_in_time_cutoff(as_of: str | dt.datetime) -> dt.datetime:
-    return as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(as_of)
-
-
 def income_bands_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Income band of each mart row cut at its own ministry and year's quartiles.
 

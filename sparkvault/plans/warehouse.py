@@ -433,14 +433,14 @@ def write_bucketed_vault(spark: SparkSession, root: str, buckets: int = 16,
 def position_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Distinct position combinations with a readable, unhashed id."""
     cols = ["position", "position_standard", "position_category", "position_group"]
-    return (D.wide_table(spark, root).select(*cols).distinct()
+    return (D.household_combinations(read_feeds(spark, root), cols[2:]).select(*cols).distinct()
             .withColumn("position_id", business_key(cols, "|")))
 
 
 def agency_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Distinct agency combinations; the id joins short, plain and full name."""
     cols = ["state_agency", "state_agency_short", "state_agency_full"]
-    return (D.wide_table(spark, root).select(*cols).distinct()
+    return (D.household_combinations(read_feeds(spark, root), cols[1:]).select(*cols).distinct()
             .withColumn("agency_id", business_key(
                 ["state_agency_short", "state_agency", "state_agency_full"], "|")))
 
@@ -525,8 +525,9 @@ def asset_key_skew(spark: SparkSession, root: str) -> DataFrame:
 
 def person_key_fragmentation(spark: SparkSession, root: str) -> DataFrame:
     """Natural persons (name, agency, gender) split over several person keys."""
-    staged = D.stage_person(D.wide_table(spark, root))
-    return (staged.groupBy("name", "state_agency", "gender")
+    described = D.household_combinations(read_feeds(spark, root), ("gender", "married", "children", "state_agency_short"))
+    return (D.stage_person(described).select("name", "state_agency", "gender", "person_hash", "year").distinct()
+            .groupBy("name", "state_agency", "gender")
             .agg(F.count_distinct("person_hash").alias("person_keys"),
                  F.count_distinct("year").alias("years"))
             .where(F.col("person_keys") > 1))

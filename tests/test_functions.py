@@ -114,15 +114,6 @@ def test_source_headers_are_normalised(spark):
     raise AssertionError("ambiguous spouse headers were accepted")
 
 
-def test_select_payload_drops_audit_and_hashes(spark):
-    from sparkvault.operators.vault import select_payload
-    df = spark.createDataFrame([("h", "n", None, "s", 1)],
-                               "person_hash string, name string, load_date timestamp_ntz,"
-                               " source string, children int")
-    assert select_payload(df, df.columns).columns == ["person_hash", "name", "children"]
-    assert select_payload(df, df.columns, keep_hash=False).columns == ["name", "children"]
-
-
 def test_command_line_lists_the_main_jobs():
     from sparkvault.__main__ import jobs
     names = set(jobs())
