@@ -78,17 +78,6 @@ def stage_entity(df: DataFrame, hub: HubSpec, load_date: dt.datetime | None = No
     return out
 
 
-def build_hub(staged: DataFrame, hub: HubSpec) -> DataFrame:
-    """One (hash, business key, load_date, source) row per non-NULL hash.
-
-    Key and audit values depend on the hash within a load, so a plain
-    distinct (a hash aggregate with map-side combine) deduplicates.
-    """
-    return (staged.where(F.col(hub.hash_col).isNotNull())
-            .select(hub.hash_col, hub.key_col, "load_date", "source")
-            .distinct())
-
-
 def first_by_order(df: DataFrame, key: str, order_cols: Sequence[str],
                    payload: Sequence[str]) -> DataFrame:
     """One row per ``key``: the payload of the key's first row in row order.
@@ -103,17 +92,33 @@ def first_by_order(df: DataFrame, key: str, order_cols: Sequence[str],
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
-def build_satellite(staged: DataFrame, sat: SatelliteSpec, hub: HubSpec,
-                    order_cols: Sequence[str]) -> DataFrame:
-    """First payload per hash (of one subtype when the satellite has a tag).
+def entity_rows(staged: DataFrame, hub: HubSpec, satellites: Sequence[SatelliteSpec],
+                order_cols: Sequence[str]) -> DataFrame:
+    """One row per non-NULL hash: its business key and all its satellites' attributes.
+
+    Attributes are those of the hash's first staged row.  The hub and every
+    satellite are projections of this table, so staged rows are reduced once
+    per entity.
+    """
+    payload = [hub.key_col, *([hub.type_col] if hub.rules else []),
+               *[c for sat in satellites for c in sat.cols], "load_date", "source"]
+    return first_by_order(staged.where(F.col(hub.hash_col).isNotNull()), hub.hash_col,
+                          order_cols, list(dict.fromkeys(payload)))
+
+
+def build_hub(entity: DataFrame, hub: HubSpec) -> DataFrame:
+    """(hash, business key, load_date, source) of each row of ``entity_rows``."""
+    return entity.select(hub.hash_col, hub.key_col, "load_date", "source")
+
 
+def build_satellite(entity: DataFrame, sat: SatelliteSpec, hub: HubSpec) -> DataFrame:
+    """Attributes of each row of ``entity_rows`` (of one subtype when the satellite has a tag).
+
+    A subtype's tag is part of its keys, so all rows of a hash have the same one.
     Columns: the hash, the satellite's attributes, load_date, source.
     """
-    rows = staged.where(F.col(hub.hash_col).isNotNull())
-    if sat.tag is not None and hub.type_col in staged.columns:
-        rows = rows.where(F.col(hub.type_col) == sat.tag)
-    payload = list(sat.cols) + ["load_date", "source"]
-    return first_by_order(rows, hub.hash_col, order_cols, payload)
+    rows = entity if sat.tag is None else entity.where(F.col(hub.type_col) == sat.tag)
+    return rows.select(hub.hash_col, *sat.cols, "load_date", "source")
 
 
 def build_link(staged: DataFrame, link: LinkSpec, first: HubSpec, second: HubSpec,
@@ -165,16 +170,26 @@ def required_columns(model: VaultModel) -> list[str]:
     return cols
 
 
-def build_tables(staged: DataFrame, model: VaultModel,
-                 distinct_links: bool | None = None) -> dict[str, DataFrame]:
-    """All hub, link and satellite DataFrames of ``model`` from staged rows."""
+def entity_tables(staged: DataFrame, model: VaultModel) -> dict[str, DataFrame]:
+    """``entity_rows`` of every hub of ``model``, by hub name."""
+    return {hub.name: entity_rows(staged, hub, [s for s in model.satellites if s.hub == hub.name],
+                                  model.order_cols)
+            for hub in model.hubs}
+
+
+def build_tables(staged: DataFrame, model: VaultModel, distinct_links: bool | None = None,
+                 entities: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """All hub, link and satellite DataFrames of ``model`` from staged rows.
+
+    ``entities`` may hold stored ``entity_tables``, for jobs that write every table.
+    """
+    entities = entities or entity_tables(staged, model)
     tables: dict[str, DataFrame] = {}
     for hub in model.hubs:
-        tables[hub.table] = build_hub(staged, hub)
+        tables[hub.table] = build_hub(entities[hub.name], hub)
     for link in model.links:
         tables[link.table] = build_link(staged, link, model.hub(link.first),
                                         model.hub(link.second), distinct_links)
     for sat in model.satellites:
-        tables[sat.table] = build_satellite(staged, sat, model.hub(sat.hub),
-                                            model.order_cols)
+        tables[sat.table] = build_satellite(entities[sat.hub], sat, model.hub(sat.hub))
     return tables

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from sparkvault.operators import vault as V
 from sparkvault.operators.consolidate import drop_columns, null_safe_merge, rename_columns
 from sparkvault.operators.mart import dashboard_mart as _dashboard_mart
+from sparkvault.session import materialize
+from sparkvault.sources.catalog import run_concurrently
 from sparkvault.sources.feeds import (
     ASSET_FEEDS, FEED_IDS, FEED_PREFIX, INCOME_MEASURES, JOIN_KEYS, MEMBER_KEYS,
     OBSOLETE_INCOME_COLUMNS, read_feeds,
@@ -207,6 +209,16 @@ def build_vault(wide: DataFrame, load_date: dt.datetime = DEFAULT_LOAD_DATE,
     return V.build_tables(staged, MODEL, distinct_links)
 
 
+def build_vault_once(staged: DataFrame) -> dict[str, DataFrame]:
+    """The ten vault tables for a job that writes them all.
+
+    Each entity's rows are stored first, and its hub and satellites read them.
+    """
+    entities = V.entity_tables(staged, MODEL)
+    stored = run_concurrently([partial(materialize, rows, name) for name, rows in entities.items()])
+    return V.build_tables(staged, MODEL, entities=dict(zip(entities, stored)))
+
+
 def dashboard_mart(vault: dict[str, DataFrame]) -> DataFrame:
     """The dashboard mart of a declarations vault."""
     return _dashboard_mart(vault)

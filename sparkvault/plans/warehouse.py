@@ -186,7 +186,7 @@ def build_vault(spark: SparkSession, root: str, target: str | None = None,
     target = (target or vault_folder(spark)).rstrip("/")
     staged = materialize(D.stage_for_vault(D.wide_table(spark, root), load_date, source),
                          "staged")
-    tables = D.build_vault(None, staged=staged)
+    tables = D.build_vault_once(staged)
 
     def write(name):
         def run():
@@ -396,7 +396,7 @@ def vault_etl_run(spark: SparkSession, root: str,
     """
     staged = materialize(D.stage_for_vault(D.wide_table(spark, root), load_date, source),
                          "staged")
-    tables = D.build_vault(None, staged=staged)
+    tables = D.build_vault_once(staged)
     report = C.load_layers(tables, D.VAULT_TABLES)
     C.publish_view(spark, D.MART_VIEW, mart_view_sql())
     return report
