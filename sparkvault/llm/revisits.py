@@ -10,6 +10,9 @@ from sparkvault.session import materialize
 #: Headers that a "not modified" answer may bring up to date.
 UPDATABLE = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
+#: Answers with a page's whole body: a "not modified" answer confirms these, never an error or a redirect.
+CONFIRMABLE = (200, 203)
+
 
 def canonical_url(url: Column) -> Column:
     """One spelling per page: no scheme, user, ``www.``, default port, fragment or last slash; sorted parameters."""
@@ -64,19 +67,21 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     ``records`` has record_id (unique), url, time, status, headers
     (map of strings) and body; status 304 marks a revisit.  Each revisit
-    takes the latest earlier full response of the same canonical URL, if the
-    validators agree: equal entity tags, or without them equal modification
-    times.  Returns record_id, url (canonical), time, status, headers, body,
-    response_id and outcome: 'response' for full records, else 'resolved',
-    'no_response', 'no_validator' or 'changed'; only resolved revisits get a
-    body.  Rows with a NULL URL or time have no earlier response; a NULL
-    status counts as a full response.
+    takes the latest earlier full response (``CONFIRMABLE``) of the same
+    canonical URL, if the validators agree: equal entity tags, or without them
+    equal modification times.  Errors and redirects in between are passed over.
+    Returns record_id, url (canonical), time, status, headers, body,
+    response_id and outcome: 'response' for all records but revisits, else
+    'resolved', 'no_response', 'no_validator' or 'changed'; only resolved
+    revisits get a body.  Rows with a NULL URL or time have no earlier response;
+    a NULL status counts as a full response.
     """
     rows = records.select("record_id", canonical_url(F.col("url")).alias("url"), "time", "status", "headers", "body",
                           F.coalesce(F.col("status") == 304, F.lit(False)).alias("is_revisit"))
-    found = latest_responses(rows.where("url is not null and time is not null"))
-    old = rows.where(~F.col("is_revisit")).select(F.col("record_id").alias("response_id"), F.col("headers").alias("old"), F.col("body").alias("old_body"))
-    # Only revisits are joined; full records and their bodies stay where they are.
+    confirmable = F.coalesce(F.col("status").isin(*CONFIRMABLE), F.lit(True))
+    found = latest_responses(rows.where("url is not null and time is not null").where(F.col("is_revisit") | confirmable))
+    old = rows.where(confirmable).select(F.col("record_id").alias("response_id"), F.col("headers").alias("old"), F.col("body").alias("old_body"))
+    # Only revisits are joined; other records and their bodies stay where they are.
     both = rows.where("is_revisit").join(found, "record_id", "left").join(old, "response_id", "left")
     tag = lambda headers: F.regexp_replace(_header(headers, "etag"), "^W/", "")
     same_tag = tag("headers") == tag("old")

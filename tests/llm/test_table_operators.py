@@ -134,6 +134,19 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert resolve_revisits(df.limit(0)).count() == 0
 
 
+def test_revisits_pass_over_errors_and_redirects(spark):
+    """The captures are made up for this test."""
+    at = lambda minute: dt.datetime(2024, 1, 1, 0, minute)
+    rows = [("gone", "a.org", at(0), 404, {"etag": "1"}, "not found"), ("early", "a.org", at(1), 304, {"etag": "1"}, None),
+            ("page", "a.org", at(2), 200, {"etag": "1"}, "one"), ("error", "a.org", at(3), 503, {}, "busy"),
+            ("moved", "a.org", at(4), 301, {"etag": "2"}, None), ("late", "a.org", at(5), 304, {"etag": "1"}, None)]
+    df = spark.createDataFrame(rows, "record_id string, url string, time timestamp, status int, headers map<string,string>, body string")
+    got = {r.record_id: (r.status, r.body, r.response_id, r.outcome) for r in resolve_revisits(df).collect()}
+    assert got == {"gone": (404, "not found", None, "response"), "early": (304, None, None, "no_response"),
+                   "page": (200, "one", None, "response"), "error": (503, "busy", None, "response"),
+                   "moved": (301, None, None, "response"), "late": (200, "one", "page", "resolved")}
+
+
 def test_revisits_across_partitions(spark):
     """One URL holds all captures, dealt to many ranges."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
