@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -57,6 +58,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/sparkvault-work/{name}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The folder below the shared checkpoint folder in which ``job`` keeps what it did with the feeds in ``root``."""
+    tag = hashlib.sha256(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/sparkvault/{job}-{tag}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark reads."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -7,27 +7,20 @@ stopped instead of starting over.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkvault.session import checkpoint_dir
+from sparkvault.session import job_folder
 from sparkvault.streaming.feeds import run_publication_counts
 from sparkvault.streaming.history import run_declaration_history
 
 
-def _job_folder(spark: SparkSession, job: str, root: str) -> str:
-    tag = hashlib.sha256(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/sparkvault/streams/{job}-{tag}"
-
-
 def declaration_satellite_history(spark: SparkSession, root: str) -> DataFrame:
     """Stream income deliveries into a versioned declaration history table."""
-    folder = _job_folder(spark, "declaration_history", root)
+    folder = job_folder(spark, "streams/declaration_history", root)
     return run_declaration_history(spark, root, f"{folder}/data", f"{folder}/state")
 
 
 def publication_stream_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream all four feeds and keep record counts per agency and month."""
-    folder = _job_folder(spark, "publication_counts", root)
+    folder = job_folder(spark, "streams/publication_counts", root)
     return run_publication_counts(spark, root, f"{folder}/counts", f"{folder}/state")

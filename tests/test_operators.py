@@ -160,6 +160,22 @@ def test_incremental_load_takes_late_records(spark, small_root, tmp_path):
             assert df.groupBy(key).count().where("count > 1").count() == 0, name
 
 
+def test_feed_folders_with_equal_record_ids_have_their_own_vaults(spark, small_root, tmp_path):
+    """The second folder's person is made up: one of the first folder's under another name."""
+    from sparkvault.plans import incremental as I
+    from sparkvault.sources.feeds import read_feeds
+    feeds = read_feeds(spark, small_root)
+    two = [r[0] for r in feeds["incomes"].where("year = 2016").orderBy("income_id").select("income_id").take(2)]
+    first, second = f"{tmp_path}/first", f"{tmp_path}/second"
+    for root, ids, name in ((first, two, F.col("name")), (second, two[:1], F.lit("Someone Else"))):
+        for feed, df in feeds.items():
+            own = df.where(F.col("income_id").isin(ids)) if feed == "incomes" else df.limit(0)
+            own.withColumn("name", name).coalesce(1).write.parquet(f"{root}/{feed}.parquet")
+    for root, people in ((first, 2), (second, 1), (first, 2)):
+        log = I.incremental_vault_load(spark, root).where("table_name = 'h_person'").collect()
+        assert [(r.delivery, r.rows_added) for r in log] == [(1, people)]
+
+
 def test_another_process_can_replace_saved_tables(spark, tmp_path):
     """Dropping the table leaves its files, as an ended process with its own catalog does."""
     from sparkvault.sources import catalog as C
