@@ -171,17 +171,33 @@ def token_count(spark: SparkSession, text: Column, path: str) -> Column:
     return count(text)
 
 
-def truncated(spark: SparkSession, text: Column, path: str, limit: int) -> Column:
-    """The longest prefix of each text with at most ``limit`` tokens (NULL: NULL)."""
+def prefix_counts(spark: SparkSession, text: Column, path: str) -> Column:
+    """Tokens of every prefix of each text, from none of its characters to all (NULL: NULL).
+
+    Stored once, they answer any question about lengths: element n has the tokens
+    of the first n characters, and ``first_tokens`` cuts texts to a limit.
+    """
     definition = _definition(spark, path)
 
-    @F.arrow_udf("string")
-    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("array<int>")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = PrefixCounter(definition.value)
         for texts in batches:
-            out = []
-            for x in texts.to_pylist():
-                fits = np.flatnonzero(np.frombuffer(counter.prefixes(x), np.int64) <= limit) if x else [0]
-                out.append(x and x[:fits[-1]])
-            yield pa.array(out, pa.string())
-    return cut(text)
+            yield pa.array([None if x is None else np.frombuffer(counter.prefixes(x), np.int64).astype(np.int32)
+                            for x in texts.to_pylist()], pa.list_(pa.int32()))
+    return count(text)
+
+
+def first_tokens(text: Column, counts: Column, limit: int) -> Column:
+    """The longest prefix of each text with at most ``limit`` tokens, read from its ``prefix_counts``."""
+    # A longer prefix can have fewer tokens, so the last one that fits counts.
+    fits = F.transform(counts, lambda n, i: F.when(n <= limit, i))
+    return F.substr(text, F.lit(1), F.array_max(fits))
+
+
+def truncated(spark: SparkSession, text: Column, path: str, limit: int) -> Column:
+    """The longest prefix of each text with at most ``limit`` tokens (NULL: NULL).
+
+    For several limits, store ``prefix_counts`` and use ``first_tokens``.
+    """
+    return first_tokens(text, prefix_counts(spark, text, path), limit)

@@ -17,7 +17,7 @@ from sparkvault.llm.interpolation import STEPS, learn_mixture, score_documents
 from sparkvault.llm.lines import drop_common_lines
 from sparkvault.llm.quality import quality, train_on_labels
 from sparkvault.llm.simhash import keep_one_of_each, near_duplicates
-from sparkvault.llm.token_counts import PrefixCounter, token_count, truncated
+from sparkvault.llm.token_counts import PrefixCounter, first_tokens, prefix_counts, token_count, truncated
 from tests.llm.conftest import SHARED, made_up_texts
 from tests.llm.test_words import lower
 
@@ -151,6 +151,17 @@ def test_token_counts_and_truncation(spark, odd_docs, tokenizer_file):
             assert all(len(library.encode(text[:i]).ids) > 9 for i in range(len(start) + 1, min(len(text), len(start) + 9) + 1))
 
 
+def test_stored_prefix_counts_answer_every_limit(spark, odd_docs, tokenizer_file, tmp_path):
+    odd_docs.select("text", prefix_counts(spark, F.col("text"), tokenizer_file).alias("counts")).write.parquet(f"{tmp_path}/counts")
+    limits = (0, 1, 9, 10 ** 6)
+    stored = spark.read.parquet(f"{tmp_path}/counts")
+    with open(tokenizer_file, encoding="utf-8") as file:
+        counter = PrefixCounter(file.read())
+    for text, counts, *starts in stored.select("*", *[first_tokens(F.col("text"), F.col("counts"), n) for n in limits]).collect():
+        assert counts == (None if text is None else counter.prefixes(text).tolist())
+        assert starts == [text and text[:max(i for i, n in enumerate(counts) if n <= limit)] for limit in limits]
+
+
 def test_quality_on_held_out_labels(spark, small_root):
     root = os.path.join(os.path.dirname(small_root), "sf0.01")
     got = (jobs.quality_scores(spark, root).where("held_out").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
