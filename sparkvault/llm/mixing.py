@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from sparkvault.session import materialize
 
-#: Bits of a document's random place that name its range.
-RANGE_BITS = 12
+
+def range_bits(documents: int) -> int:
+    """Bits of a document's random place that name its range.
+
+    There are about as many ranges as documents in each, so neither grows faster
+    than the square root of the documents.
+    """
+    return (documents.bit_length() + 1) // 2
 
 
 def word_count(text: Column) -> Column:
@@ -59,7 +65,8 @@ def mix_sources(docs: DataFrame, weights=None, key: str = "doc_id", text: str =
     """
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 1)
     sized = materialize(docs.select(F.col(source).alias("source"), place.alias("place"), word_count(F.col(text)).alias("size")), "sizes")
-    ranges = sized.groupBy("source", F.shiftright("place", 63 - RANGE_BITS).alias("range")).agg(F.sum("size").alias("size"))
+    below = 63 - range_bits(sized.count())
+    ranges = sized.groupBy("source", F.shiftright("place", below).alias("range")).agg(F.sum("size").alias("size"))
     ranges = materialize(ranges, "ranges")
     sizes = {r[0]: r[1] for r in ranges.groupBy("source").agg(F.sum("size")).collect()}
     targets = target_sizes(sizes, weights or cycle_weights(sizes), most)
@@ -73,11 +80,11 @@ def mix_sources(docs: DataFrame, weights=None, key: str = "doc_id", text: str =
             .where(F.col("before") <= F.col("rest")).groupBy("source")
             .agg(F.max_by(F.struct("range", "before", "rest"), "range").alias("last")).select(F.col("source").alias("_s"), "last.*"))
     running = F.sum("size").over(Window.partitionBy("source").orderBy("place"))
-    inside = (sized.join(F.broadcast(last), same("_s") & (F.shiftright("place", 63 - RANGE_BITS) == F.col("range")))
+    inside = (sized.join(F.broadcast(last), same("_s") & (F.shiftright("place", below) == F.col("range")))
               .withColumn("end", F.col("before") + running)
               .groupBy("source").agg(F.max(F.when(F.col("end") - F.col("size") / 2 < F.col("rest"), F.col("place"))).alias("cut"),
                                      F.first("range").alias("range")))
-    cuts = {r[0]: r[1] for r in inside.select("source", F.coalesce("cut", F.shiftleft("range", 63 - RANGE_BITS) - 1)).collect()}
+    cuts = {r[0]: r[1] for r in inside.select("source", F.coalesce("cut", F.shiftleft("range", below) - 1)).collect()}
     plan = spark.createDataFrame([(s, size, targets[s], passes[s], cuts.get(s, -1)) for s, size in sizes.items()],
                                  f"_mix_source {kind}, _mix_size long, _mix_target double, _mix_passes int, _mix_cut long")
     return (docs.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_mix_source")), "left")

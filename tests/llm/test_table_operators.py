@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sparkvault.llm import mixing
 from sparkvault.llm.components import connected_components
 from sparkvault.llm.mixing import cycle_weights, mix_sources, target_sizes
 from sparkvault.llm.revisits import canonical_url, resolve_revisits
@@ -39,6 +40,19 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_ranges_of_the_mix_follow_the_documents(spark, monkeypatch):
+    for documents in (10 ** 3, 10 ** 6, 10 ** 9, 10 ** 12):
+        ranges = 2 ** mixing.range_bits(documents)
+        assert max(ranges, documents / ranges) <= 2 * math.sqrt(documents)
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 11 + 1).cast("int")).alias("text"),
+                                    F.concat(F.lit("s"), F.col("id") % 3).alias("source"))
+    taken = []
+    for bits in (0, 5, 20):
+        monkeypatch.setattr(mixing, "range_bits", lambda documents: bits)
+        taken.append({r.doc_id: r.copies for r in mix_sources(docs).select("doc_id", "mix.copies").collect()})
+    assert taken[0] == taken[1] == taken[2] and len(set(taken[0].values())) > 1
+
+
 def test_shards_are_balanced_and_gapless(odd_docs):
     placed = shard_rows(odd_docs, 7, points=16)
     slots = defaultdict(list)
