@@ -7,15 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkvault.llm.chat import format_conversations, formatted, learned_text, read_turns
 from sparkvault.llm.decontamination import covered_words, find_passages, is_contaminated
+from sparkvault.llm.infill import digest, fill_in_middle, restored, store_frames, unpacked
 from sparkvault.llm.interpolation import score_documents
 from sparkvault.llm.lines import drop_common_lines
 from sparkvault.llm.mixing import mix_sources
+from sparkvault.llm.phrases import collocations
 from sparkvault.llm.quality import fold, quality, train_on_labels
 from sparkvault.llm.ring import shard_rows
 from sparkvault.llm.simhash import near_duplicates
 from sparkvault.llm.token_counts import token_count
 from sparkvault.llm.vectors import near_vectors
+from sparkvault.session import materialize
 
 #: Documents with at least this probability of good quality pass.
 GOOD = 0.3
@@ -98,3 +102,27 @@ def token_totals(spark: SparkSession, root: str, tokenizer: str | None = None) -
     text = F.coalesce("text", F.lit(""))
     return (docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), token_count(spark, text, path).alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > SEQUENCE))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The most telling phrases of each language."""
+    return collocations(read(spark, root, "documents"))
+
+
+def conversation_digests(rows: DataFrame) -> DataFrame:
+    """What can be read back from each formatted conversation: its turns, and the text that a model learns from."""
+    segments = F.col("segments")
+    conversations = format_conversations(rows).select("conv_id", formatted(segments).alias("text"), learned_text(segments).alias("learned"))
+    turns = conversations.withColumn("turns", read_turns(F.col("text")))
+    joined = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return turns.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(joined, 256).alias("turns_sha256"),
+                        F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                        F.char_length("text").cast("long").alias("formatted_chars"))
+
+
+def infill_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle example of each document, as digests of the example and of the text restored from it."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    examples = fill_in_middle(materialize(store_frames(docs), "frames"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest("data").alias("output_sha256"),
+                           F.sha2(restored(unpacked("data"), F.col("form")), 256).alias("restored_sha256"))
