@@ -5,8 +5,9 @@ it.  Tasks count stripes over slices of text, and Spark adds them up word by
 word.  A phrase's extensions, the totals of its parts and the counts of
 the phrases that contain it are all read from the merged stripes.
 
-A phrase can't occur more often than its parts.  So words are counted first,
-then pairs of frequent words, then longer phrases made of frequent pairs.
+Most phrases of a corpus are rare, and their texts would be most of what
+tasks exchange.  So hashes of phrases are counted first, in a byte or two each,
+and stripes hold only phrases whose hash is frequent.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkvault.llm.words import slices, split_words
+from sparkvault.llm.words import mix, slices, split_words
 from sparkvault.session import materialize
 
 #: Bytes that end a piece of text; phrases don't cross them.
@@ -28,15 +30,53 @@ _BREAKS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 _LETTERS = ~_BREAKS & ~np.isin(np.arange(256), [*b" \t"])
 #: Bytes of text that a task counts at once.
 COUNTED = 4 << 20
-#: Size of the filters that tasks get, as a power of two in bits: 16 MB, whatever the data.
+#: Size of the filter that tasks get, as a power of two in bits: 16 MB, whatever the data.
 FILTER = 27
+#: Hash values that are counted together in one array, as a power of two.
+BLOCK = 22
+
+
+class Pieces:
+    """Words of some texts, and which of them follow each other in one piece."""
+
+    def __init__(self, texts: pa.Array, langs: pa.Array):
+        found = split_words(texts, _LETTERS)
+        self.hashes = found.hashes()
+        _, first, self.word = np.unique(self.hashes, return_index=True, return_inverse=True)
+        raw = memoryview(found.data)
+        self.names = pa.array([str(raw[found.starts[i]:found.ends[i]], "utf-8") for i in first], pa.string())
+        langs = langs.dictionary_encode()
+        self.langs = langs.dictionary
+        self.lang = langs.indices.to_numpy(zero_copy_only=False)[found.owner()].astype(np.int64)
+        breaks = np.concatenate([[0], np.cumsum(_BREAKS[found.data])])
+        self.follows = np.zeros(len(self.word) + 1, bool)
+        self.follows[1:-1] = breaks[found.starts[1:]] == breaks[found.ends[:-1]]
+        self.follows[found.bounds] = False
+
+    def phrases(self, longest: int, known: Filter | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """First words and hashes of all phrases of one word, then two, and so on.
+
+        With ``known``, only of those that it has; a phrase is never more frequent than its start.
+        """
+        at = np.arange(len(self.word))
+        key = np.array([xxhash.xxh64_intdigest(name) for name in self.langs.to_pylist()], np.uint64)[self.lang]
+        for size in range(1, longest + 1):
+            if size > 1:
+                longer = self.follows[at + size - 1]
+                at, key = at[longer], key[longer]
+            key = mix(key + self.hashes[at + size - 1])
+            if known:
+                has = known.has(key)
+                at, key = at[has], key[has]
+            yield at, key
 
 
 class Filter:
-    """Marks of frequent words or pairs, with few false hits: those are counted and dropped later."""
+    """Marks of frequent hashes, with few false hits: those phrases are counted and dropped later."""
 
-    def __init__(self, frequent: DataFrame, place: Column):
-        bit = place.bitwiseAND((1 << FILTER) - 1) + 1
+    def __init__(self, frequent: DataFrame, space: int):
+        self.mask = min(space, 1 << FILTER) - 1
+        bit = F.col("hash").bitwiseAND(self.mask) + 1
         blocks = (frequent.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("block"))
                   .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
         marks = np.zeros(1 << (FILTER - 3), np.uint8).reshape(-1, 4096)
@@ -44,105 +84,93 @@ class Filter:
             marks[block - 1] = np.frombuffer(bits, np.uint8)
         self.marks = marks.reshape(-1)
 
-    def has(self, place: np.ndarray) -> np.ndarray:
-        bit = place & np.uint64((1 << FILTER) - 1)
+    def has(self, key: np.ndarray) -> np.ndarray:
+        bit = key & np.uint64(self.mask)
         return (self.marks[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _word_place(lang: Column, word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(lang), 3).bitwiseXOR(F.xxhash64(word))
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Pieces]:
+    for batch in batches:
+        start = 0
+        for texts in slices(batch["text"], COUNTED):
+            yield Pieces(texts, batch["lang"].slice(start, len(texts)))
+            start += len(texts)
 
 
-def _pair_place(lang: Column, first: Column, second: Column) -> Column:
-    return F.shiftrightunsigned(_word_place(lang, first), 7).bitwiseXOR(F.xxhash64(second))
-
-
-def _hashes(texts: pa.Array) -> np.ndarray:
-    """Spark's xxhash64 of each text."""
-    return np.fromiter((xxhash.xxh64_intdigest(t, 42) for t in texts.to_pylist()), np.uint64, len(texts))
+def frequent_hashes(docs: DataFrame, least: int, longest: int) -> Filter:
+    """Marks every phrase of up to ``longest`` words that occurs at least ``least`` times in ``docs`` (lang, text).
 
+    Hashes are cut to a range that grows with the texts, so that few rare phrases share one.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    space = 1 << max(BLOCK, (size // 4).bit_length())
 
-def stripes(texts: pa.Array, langs: pa.Array, sizes: range, words: Filter | None = None,
-            pairs: Filter | None = None) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in _slices(batches):
+            keys = np.concatenate([key for _, key in pieces.phrases(longest)]) & np.uint64(space - 1)
+            keys, n = np.unique(keys, return_counts=True)
+            blocks, first = np.unique(keys >> np.uint64(BLOCK), return_index=True)
+            # Sorted hashes lie close together: the steps between them take little room.
+            parts = [zstandard.compress(np.concatenate([np.diff(k, prepend=k[:1]), times], dtype=np.uint32, casting="unsafe").tobytes(), 1)
+                     for k, times in zip(np.split(keys, first[1:]), np.split(n, first[1:]))] if len(keys) else []
+            yield pa.record_batch({"block": pa.array(blocks.astype(np.int64)), "least": pa.array(keys[first].astype(np.int64)),
+                                   "steps": pa.array(parts, pa.binary())})
+
+    def add(parts: pa.Table) -> pa.Table:
+        block = parts["block"][0].as_py() << BLOCK
+        total = np.zeros(1 << BLOCK, np.int64)
+        for start, steps in zip(parts["least"].to_pylist(), parts["steps"]):
+            steps, times = np.frombuffer(zstandard.decompress(steps.as_py()), np.uint32).reshape(2, -1)
+            total[np.cumsum(steps, dtype=np.int64) + (start - block)] += times
+        return pa.table({"hash": pa.array(np.flatnonzero(total >= least) + block, pa.int64())})
+
+    counted = docs.mapInArrow(count, "block long, least long, steps binary")
+    return Filter(counted.groupBy("block").applyInArrow(add, "hash long"), space)
+
+
+def stripes(pieces: Pieces, longest: int, known: Filter) -> Iterator[pa.RecordBatch]:
     """(lang, prefix, next, n): how often each word follows each prefix in these texts.
 
-    ``sizes`` are the phrases' numbers of words; the prefix of a single word is empty.
-    Phrases are left out if ``words`` lacks one of their words, or ``pairs`` one of their pairs.
+    The prefix of a single word is empty.  A NULL word stands for all words of a language.
     """
-    found = split_words(texts, _LETTERS)
-    if not len(found.starts):
-        return
-    _, first, word = np.unique(found.hashes(), return_index=True, return_inverse=True)
-    raw = memoryview(found.data)
-    names = pa.array([str(raw[found.starts[i]:found.ends[i]], "utf-8") for i in first], pa.string())
-    langs = langs.dictionary_encode()
-    lang = langs.indices.to_numpy(zero_copy_only=False)[found.owner()].astype(np.int64)
-    # Whether each word follows the one before it in the same piece.
-    breaks = np.concatenate([[0], np.cumsum(_BREAKS[found.data])])
-    follows = np.zeros(len(word) + 1, bool)
-    follows[1:-1] = breaks[found.starts[1:]] == breaks[found.ends[:-1]]
-    follows[found.bounds] = False
-    if words or pairs:
-        by_lang, by_word = _hashes(langs.dictionary)[lang] >> np.uint64(3), _hashes(names)[word]
-        if words:
-            frequent = words.has(by_lang ^ by_word)
-            follows[1:-1] &= frequent[1:] & frequent[:-1]
-        if pairs:
-            follows[1:-1] &= pairs.has(((by_lang ^ by_word)[:-1] >> np.uint64(7)) ^ by_word[1:])
-    # Phrases grow by a word each time; a phrase's number is its place among the distinct ones.
-    at, phrase, phrases, phrase_lang = np.arange(len(word)), lang, None, np.arange(len(langs.dictionary))
-    for size in range(1, sizes.stop):
-        if size > 1:
-            longer = follows[at + size - 1]
-            at, phrase = at[longer], phrase[longer]
-        key, phrase, n = np.unique(phrase * len(names) + word[at + size - 1], return_inverse=True, return_counts=True)
+    total = np.bincount(pieces.lang, minlength=len(pieces.langs))
+    one_each = pa.array(np.arange(len(total) + 1), pa.int32())
+    yield pa.record_batch({"lang": pieces.langs, "prefix": pa.array([""] * len(total), pa.string()),
+                           "next": pa.ListArray.from_arrays(one_each, pa.nulls(len(total), pa.string())),
+                           "n": pa.ListArray.from_arrays(one_each, pa.array(total, pa.int64()))})
+    # The phrase that starts at each word, as its place among the distinct ones.
+    phrase, phrases, phrase_lang = pieces.lang.copy(), None, np.arange(len(total))
+    for size, (at, _) in enumerate(pieces.phrases(longest, known), 1):
+        key, phrase[at], n = np.unique(phrase[at] * len(pieces.names) + pieces.word[at + size - 1], return_inverse=True, return_counts=True)
         if not len(key):
             return
-        prefix, last = key // len(names), key % len(names)
-        phrase_lang, following = phrase_lang[prefix], names.take(last)
-        if size in sizes:
-            own = np.flatnonzero(np.diff(prefix, prepend=-1))
-            ends = pa.array(np.append(own, len(key)), pa.int32())
-            yield pa.record_batch({
-                "lang": langs.dictionary.take(phrase_lang[own]),
-                "prefix": phrases.take(prefix[own]) if phrases is not None else pa.array([""] * len(own), pa.string()),
-                "next": pa.ListArray.from_arrays(ends, following), "n": pa.ListArray.from_arrays(ends, pa.array(n, pa.int64()))})
+        prefix, last = key // len(pieces.names), key % len(pieces.names)
+        phrase_lang, following = phrase_lang[prefix], pieces.names.take(last)
+        own = np.flatnonzero(np.diff(prefix, prepend=-1))
+        ends = pa.array(np.append(own, len(key)), pa.int32())
+        yield pa.record_batch({
+            "lang": pieces.langs.take(phrase_lang[own]),
+            "prefix": phrases.take(prefix[own]) if phrases is not None else pa.array([""] * len(own), pa.string()),
+            "next": pa.ListArray.from_arrays(ends, following), "n": pa.ListArray.from_arrays(ends, pa.array(n, pa.int64()))})
         phrases = following if phrases is None else pc.binary_join_element_wise(phrases.take(prefix), following, " ")
 
 
-def count_stripes(docs: DataFrame, sizes: range, words: Filter | None = None, pairs: Filter | None = None) -> DataFrame:
-    """Merge the stripes of all ``docs`` (lang, text): one row (lang, prefix, next, n) per prefix and following word.
+def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Merged stripes (lang, prefix, next, n) of all phrases with at least ``least`` occurrences, and (lang, total) words.
 
     A stripe may have any number of words and is never gathered in one place.
     """
-    send = docs.sparkSession.sparkContext.broadcast((words, pairs))
+    send = docs.sparkSession.sparkContext.broadcast(frequent_hashes(docs, least, longest))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start = 0
-            for texts in slices(batch["text"], COUNTED):
-                yield from stripes(texts, batch["lang"].slice(start, len(texts)), sizes, *send.value)
-                start += len(texts)
+        for pieces in _slices(batches):
+            yield from stripes(pieces, longest, send.value)
 
     counted = docs.mapInArrow(count, "lang string, prefix string, next array<string>, n array<long>")
-    return (counted.select("lang", "prefix", F.inline(F.arrays_zip("next", "n")))
-            .groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n")))
-
-
-def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Stripes of all phrases with at least ``least`` occurrences, and (lang, total) words per language."""
-    frequent = F.col("n") >= least
-    words = materialize(count_stripes(docs, range(1, 2)), "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    found = words.where(frequent)
-    if longest > 1:
-        known = Filter(found, _word_place(F.col("lang"), F.col("next")))
-        pairs = materialize(count_stripes(docs, range(2, 3), words=known).where(frequent), "pairs")
-        found = found.unionByName(pairs)
-    if longest > 2:
-        known = Filter(pairs, _pair_place(F.col("lang"), F.col("prefix"), F.col("next")))
-        found = found.unionByName(materialize(count_stripes(docs, range(3, longest + 1), pairs=known).where(frequent), "phrases"))
-    return found, totals
+    merged = materialize(counted.select("lang", "prefix", F.inline(F.arrays_zip("next", "n")))
+                         .groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
+                         .where((F.col("n") >= least) | F.col("next").isNull()), "stripes")
+    return merged.where("next is not null"), merged.where("next is null").select("lang", F.col("n").alias("total"))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, text: str = "text",
@@ -160,7 +188,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     docs = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     found, totals = phrase_counts(docs, least, longest)
     phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-    known = materialize(found.select("lang", "prefix", phrase.alias("phrase"), F.col("n").alias("a")), "stripes")
+    known = found.select("lang", "prefix", phrase.alias("phrase"), F.col("n").alias("a"))
     part = known.select(F.col("lang").alias("_lang"), F.col("phrase").alias("_part"), F.col("a").alias("times"))
     candidates = known.where("prefix != ''")
     # One word more on either side is enough: whatever lies between two phrases occurs as often as they do.
