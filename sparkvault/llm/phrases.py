@@ -30,6 +30,8 @@ _BREAKS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 _LETTERS = ~_BREAKS & ~np.isin(np.arange(256), [*b" \t"])
 #: Bytes of text that a task counts at once.
 COUNTED = 4 << 20
+#: Bytes of counted phrases that a task merges before it passes them on.
+HELD = 64 << 20
 #: Size of the filter that tasks get, as a power of two in bits: 16 MB, whatever the data.
 FILTER = 27
 #: Hash values that are counted together in one array, as a power of two.
@@ -128,33 +130,34 @@ def frequent_hashes(docs: DataFrame, least: int, longest: int) -> Filter:
     return Filter(counted.groupBy("block").applyInArrow(add, "hash long"), space)
 
 
-def stripes(pieces: Pieces, longest: int, known: Filter) -> Iterator[pa.RecordBatch]:
+def counted_phrases(pieces: Pieces, longest: int, known: Filter) -> Iterator[pa.RecordBatch]:
     """(lang, prefix, next, n): how often each word follows each prefix in these texts.
 
     The prefix of a single word is empty.  A NULL word stands for all words of a language.
     """
     total = np.bincount(pieces.lang, minlength=len(pieces.langs))
-    one_each = pa.array(np.arange(len(total) + 1), pa.int32())
     yield pa.record_batch({"lang": pieces.langs, "prefix": pa.array([""] * len(total), pa.string()),
-                           "next": pa.ListArray.from_arrays(one_each, pa.nulls(len(total), pa.string())),
-                           "n": pa.ListArray.from_arrays(one_each, pa.array(total, pa.int64()))})
+                           "next": pa.nulls(len(total), pa.string()), "n": pa.array(total, pa.int64())})
     # The phrase that starts at each word, as its place among the distinct ones.
     phrase, phrases, phrase_lang = pieces.lang.copy(), None, np.arange(len(total))
     for size, (at, _) in enumerate(pieces.phrases(longest, known), 1):
         key, phrase[at], n = np.unique(phrase[at] * len(pieces.names) + pieces.word[at + size - 1], return_inverse=True, return_counts=True)
-        if not len(key):
-            return
         prefix, last = key // len(pieces.names), key % len(pieces.names)
         phrase_lang, following = phrase_lang[prefix], pieces.names.take(last)
-        own = np.flatnonzero(np.diff(prefix, prepend=-1))
-        ends = pa.array(np.append(own, len(key)), pa.int32())
         yield pa.record_batch({
-            "lang": pieces.langs.take(phrase_lang[own]),
-            "prefix": phrases.take(prefix[own]) if phrases is not None else pa.array([""] * len(own), pa.string()),
-            "next": pa.ListArray.from_arrays(ends, following), "n": pa.ListArray.from_arrays(ends, pa.array(n, pa.int64()))})
+            "lang": pieces.langs.take(phrase_lang), "next": following, "n": pa.array(n, pa.int64()),
+            "prefix": phrases.take(prefix) if phrases is not None else pa.array([""] * len(key), pa.string())
+        }).select(["lang", "prefix", "next", "n"])
         phrases = following if phrases is None else pc.binary_join_element_wise(phrases.take(prefix), following, " ")
 
 
+def stripes(parts: list[pa.RecordBatch]) -> pa.Table:
+    """One row per (lang, prefix): its counter, as arrays of following words and their counts."""
+    each = pa.Table.from_batches(parts).group_by(["lang", "prefix", "next"], use_threads=False).aggregate([("n", "sum")])
+    counters = each.group_by(["lang", "prefix"], use_threads=False).aggregate([("next", "list"), ("n_sum", "list")])
+    return counters.rename_columns({"next_list": "next", "n_sum_list": "n"}).select(["lang", "prefix", "next", "n"])
+
+
 def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
     """Merged stripes (lang, prefix, next, n) of all phrases with at least ``least`` occurrences, and (lang, total) words.
 
@@ -163,8 +166,14 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[
     send = docs.sparkSession.sparkContext.broadcast(frequent_hashes(docs, least, longest))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for pieces in _slices(batches):
-            yield from stripes(pieces, longest, send.value)
+            held += counted_phrases(pieces, longest, send.value)
+            if sum(part.nbytes for part in held) > HELD:
+                yield from stripes(held).to_batches()
+                held = []
+        if held:
+            yield from stripes(held).to_batches()
 
     counted = docs.mapInArrow(count, "lang string, prefix string, next array<string>, n array<long>")
     merged = materialize(counted.select("lang", "prefix", F.inline(F.arrays_zip("next", "n")))
