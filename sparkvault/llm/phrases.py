@@ -29,7 +29,7 @@ from sparkvault.session import materialize
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 _LETTERS = ~_BREAKS & ~np.isin(np.arange(256), [*b" \t"])
 #: Bytes of text that a task counts at once.
-COUNTED = 4 << 20
+COUNTED = 2 << 20
 #: Bytes of counted phrases that a task merges before it passes them on.
 HELD = 64 << 20
 #: Size of the filter that tasks get, as a power of two in bits: 16 MB, whatever the data.
