@@ -11,10 +11,16 @@ from sparkvault.operators import profile as P
 from sparkvault.operators import quality as Q
 from sparkvault.operators.consolidate import drop_columns, null_safe_merge
 from sparkvault.operators.history import latest_version, validity_intervals
+from sparkvault.plans import declarations as D
+from sparkvault.session import materialize
 
 T0 = dt.datetime(2021, 1, 1)
 
 
+def assert_same(first, second):
+    assert sorted(map(repr, first.collect())) == sorted(map(repr, second.collect()))
+
+
 def test_null_safe_merge_many_to_many(spark):
     left = spark.createDataFrame([(1, None, "a"), (1, None, "b"), (2, "x", "c")],
                                  "k1 int, k2 string, l string")
@@ -140,24 +146,30 @@ def test_quality_checks_find_damage(spark):
     assert nn[("h_person", "person_hash")] == 0
 
 
-def test_incremental_load_takes_late_records(spark, small_root, tmp_path):
-    """Records that arrive later with earlier or no publication times are loaded too."""
+@pytest.mark.parametrize("folder", ["small_root", "odd_root"])
+def test_incremental_loads_equal_a_full_build(spark, request, tmp_path, folder):
+    """Records that come late, with earlier or no publication times, change keys, links and asset details."""
     from sparkvault.plans import incremental as I
-    from sparkvault.plans import warehouse as W
     from sparkvault.sources.feeds import FEED_IDS, read_feeds
-    feeds, target = read_feeds(spark, small_root), str(tmp_path)
-    first = {f: df.where(F.col(FEED_IDS[f]) % 3 != 0) for f, df in feeds.items()}
-    I.load_new_records(first, target, dt.datetime(2024, 1, 1))
-    (tmp_path / "h_asset" / "delivery=2").mkdir()  # as a stopped load leaves it
-    log = I.load_new_records(feeds, target, dt.datetime(2024, 1, 2))
-    assert log.select("delivery").distinct().count() == 2
+    root, target = request.getfixturevalue(folder), str(tmp_path)
+    # The odd tables repeat ids, which leaves the order of their wide rows open.
+    feeds = {f: materialize(df.dropDuplicates([FEED_IDS[f]])) if folder == "odd_root" else df
+             for f, df in read_feeds(spark, root).items()}
+    ids = {f: F.col(FEED_IDS[f]) for f in feeds}
+    deliveries = [{f: df.where((ids[f] % 3 != 0) & (ids[f] % 50 != 1)) for f, df in feeds.items()},
+                  {f: df.where(ids[f] % 50 != 1) for f, df in feeds.items()}, feeds]
+    for number, arrived in enumerate(deliveries, 1):
+        if number == 2:  # as a stopped load leaves it
+            (tmp_path / "h_asset" / "delivery=2").mkdir()
+        log = I.load_new_records(arrived, target, dt.datetime(2024, 1, number))
+        assert log.select("delivery").distinct().count() == number
+        staged = materialize(D.stage_for_vault(D.consolidate_feeds(arrived)))
+        vault, full = I.incremental_vault(spark, target), D.build_vault(None, staged=staged)
+        for name in ("l_person_declaration", "l_declaration_asset"):
+            pairs = [v[name].select([c for c in v[name].columns if c.endswith("_hash")]) for v in (vault, full)]
+            assert_same(*pairs)
+        assert_same(*[D.dashboard_mart(v).drop("declaration_load_date") for v in (vault, full)])
     assert I.load_new_records(feeds, target).count() == log.count()
-    vault, full = I.incremental_vault(spark, target), W.vault_tables(spark, small_root)
-    for name, df in vault.items():
-        key = f"{name}_hash" if name.startswith("l_") else next(c for c in df.columns if c.endswith("_hash"))
-        assert full[name].join(df, key, "left_anti").count() == 0, name
-        if not name.startswith("s_"):
-            assert df.groupBy(key).count().where("count > 1").count() == 0, name
 
 
 def test_feed_folders_with_equal_record_ids_have_their_own_vaults(spark, small_root, tmp_path):
