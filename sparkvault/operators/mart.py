@@ -87,17 +87,13 @@ def declaration_asset_totals(vault: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def dashboard_mart(vault: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per (declaration, person) link; see ``MART_COLUMNS``.
+def official_declarations(vault: Mapping[str, DataFrame]) -> DataFrame:
+    """The mart's rows without asset columns, and ``_copies``, how often each (declaration, person) link occurs.
 
-    Plan: declaration attributes, latest declaration satellite and asset
-    totals are all keyed by declaration hash and join without re-shuffling;
-    the link is joined to them (AQE splits a hot declaration), then to the
-    person side on the person hash, and the final grouping reuses that
-    partitioning.
+    Links take their persons' attributes on the person hash; then everything is
+    keyed by declaration hash, so the declaration side and the grouping share
+    one partitioning.
     """
-    zero = F.lit(0).cast(AREA_SUM)
-    totals = declaration_asset_totals(vault)
     sd = latest_version(vault["s_declaration"], "declaration_hash").select(
         F.col("declaration_hash").alias("_sd_hash"), "year",
         F.col("monthly_income_official").alias("income_official"),
@@ -107,41 +103,36 @@ def dashboard_mart(vault: Mapping[str, DataFrame]) -> DataFrame:
     decl = (vault["h_declaration"]
             .select("declaration_hash", F.col("load_date").alias("declaration_load_date"))
             .join(sd, F.col("declaration_hash") == F.col("_sd_hash"), "inner")
-            .drop("_sd_hash")
-            .join(totals.withColumnRenamed("declaration_hash", "_t_hash"),
-                  F.col("declaration_hash") == F.col("_t_hash"), "left")
-            .drop("_t_hash"))
+            .drop("_sd_hash"))
     sp = latest_version(vault["s_person"], "person_hash").select(
         F.col("person_hash").alias("_sp_hash"), "name",
         F.col("state_agency_short").alias("ministry"), "position", "gender",
         "married", "children")
-    person = (vault["h_person"].select(F.col("person_hash").alias("_p_hash"))
-              .join(sp, F.col("_p_hash") == F.col("_sp_hash"), "inner")
+    person = (vault["h_person"].select("person_hash")
+              .join(sp, F.col("person_hash") == F.col("_sp_hash"), "inner")
               .drop("_sp_hash"))
     lpd = vault["l_person_declaration"].select(
         F.col("declaration_hash").alias("_l_decl"), F.col("person_hash").alias("_l_person"))
-    rows = (lpd.join(decl, F.col("_l_decl") == F.col("declaration_hash"), "inner")
-            .join(person, F.col("_l_person") == F.col("_p_hash"), "inner"))
-    group_cols = ["declaration_hash", F.col("_p_hash").alias("person_hash"), "year",
-                  "name", "ministry", "position", "gender", "married", "children",
-                  "income_official", "income_spouse", "income_child", "extra", "coef",
-                  "declaration_load_date",
-                  # functionally dependent on the declaration hash
-                  "total_own_m2", "own_properties_count", "foreign_properties",
-                  "total_use_m2", "car_count"]
-    grouped = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_copies"))
-    m = F.col("_copies")
-    return grouped.select(
-        "declaration_hash", "person_hash", "year", "name", "ministry", "position",
-        "gender", "married", "children", "income_official", "income_spouse",
-        "income_child",
-        (F.coalesce("total_own_m2", zero).cast("double") * m).alias("total_own_m2"),
-        (F.coalesce("own_properties_count", F.lit(0)) * m).cast("bigint")
-        .alias("own_properties_count"),
-        F.coalesce("foreign_properties", F.lit(0)).cast("bigint").alias("foreign_properties"),
-        (F.coalesce("total_use_m2", zero).cast("double") * m).alias("total_use_m2"),
-        F.coalesce("car_count", F.lit(0)).cast("bigint").alias("car_count"),
-        "extra", "coef",
-        income_band("income_official").alias("income_category"),
-        "declaration_load_date",
-    )
+    rows = (lpd.join(person, F.col("_l_person") == F.col("person_hash"), "inner")
+            .join(decl, F.col("_l_decl") == F.col("declaration_hash"), "inner"))
+    return (rows.groupBy("declaration_hash", "person_hash", "year", "name", "ministry", "position", "gender", "married", "children",
+                         "income_official", "income_spouse", "income_child", "extra", "coef", "declaration_load_date")
+            .agg(F.count(F.lit(1)).alias("_copies"))
+            .withColumn("income_category", income_band("income_official")))
+
+
+def dashboard_mart(vault: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per (declaration, person) link; see ``MART_COLUMNS``.
+
+    Asset totals come last, as a left join by the partitioning that the rows have.
+    """
+    zero, m = F.lit(0).cast(AREA_SUM), F.col("_copies")
+    totals = declaration_asset_totals(vault).withColumnRenamed("declaration_hash", "_t_hash")
+    return (official_declarations(vault).join(totals, F.col("declaration_hash") == F.col("_t_hash"), "left")
+            .withColumns({
+                "total_own_m2": F.coalesce("total_own_m2", zero).cast("double") * m,
+                "own_properties_count": (F.coalesce("own_properties_count", F.lit(0)) * m).cast("bigint"),
+                "foreign_properties": F.coalesce("foreign_properties", F.lit(0)).cast("bigint"),
+                "total_use_m2": F.coalesce("total_use_m2", zero).cast("double") * m,
+                "car_count": F.coalesce("car_count", F.lit(0)).cast("bigint")})
+            .select(*MART_COLUMNS))

@@ -80,73 +80,63 @@ def group_rank(df: DataFrame, group_cols: Sequence[str], sort_cols: Sequence[Col
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = (), names: Sequence[str] | None = None
-                    ) -> DataFrame:
+                    group_cols: Sequence[str] = (), names: Sequence[str] | None = None,
+                    weight: str | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation, per group (NULL values ignored).
 
     For n sorted values v0..v(n-1) and h = p(n-1) the p quantile is
-    v(floor h) + (h - floor h)(v(floor h + 1) - v(floor h)).  Returns the
+    v(floor h) + (h - floor h)(v(floor h + 1) - v(floor h)).  A row counts
+    ``weight`` times (a column of whole numbers; default once).  Returns the
     group columns, ``n`` (non-NULL values) and one double column per
     probability; groups whose values are all NULL get n = 0 and NULL
     quantiles.
+
+    Equal values are counted before anything is sorted, so a frequent value
+    is one row, and running counts over ranges of values find the quantiles.
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
     if not group_cols:
         # One group for the whole input; dropped again at the end.
-        out = exact_quantiles(df.withColumn("_all", F.lit(0)), value, probs, ["_all"],
-                              names)
+        out = exact_quantiles(df.withColumn("_all", F.lit(0)), value, probs, ["_all"], names, weight)
         return out.drop("_all")
     gcols = list(group_cols)
-    # The input (often an expensive join) is evaluated once: its group and
-    # value columns are written as a narrow table both passes read.
-    narrow = materialize(df.select(*gcols, F.col(value).cast("double").alias("_v")),
-                         "quantile_input")
-    groups = narrow.groupBy(*gcols).agg(F.count("_v").alias("n"))
-    vals = narrow.where(F.col("_v").isNotNull())
-    ranked = group_rank(vals, gcols, [F.col("_v")], "_pos")
-    # Positions (1-based) each quantile needs: floor(h)+1 and the next one.
-    need = []
-    for p, nm in zip(probs, names):
-        h = F.lit(float(p)) * (F.col("n") - 1)
-        need.append(F.struct(F.lit(nm).alias("q"), h.alias("h"),
-                             (F.floor(h) + 1).alias("lo")))
-    wanted = (groups.where(F.col("n") > 0)
-              .select(*gcols, "n", F.explode(F.array(*need)).alias("_w"))
-              .select(*gcols, "n", "_w.q", "_w.h", "_w.lo"))
-    pos = wanted.select(*gcols, "q", "h", "lo",
-                        F.explode(F.array(F.col("lo"),
-                                          F.least(F.col("lo") + 1, F.col("n"))))
-                        .alias("_pos"))
-    cond = F.col("_pos") == F.col("_r_pos")
-    for c in gcols:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-    picked = pos.join(
-        ranked.select(*[F.col(c).alias(f"_r_{c}") for c in gcols],
-                      F.col("_pos").alias("_r_pos"), "_v"), cond, "inner")
-    interp = picked.groupBy(*gcols, "q", "h", "lo").agg(
-        F.max(F.when(F.col("_pos") == F.col("lo"), F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("_pos") != F.col("lo"), F.col("_v"))).alias("_b"))
-    frac = F.col("h") - (F.col("lo") - 1)
-    value_col = F.col("_a") + frac * (F.coalesce(F.col("_b"), F.col("_a")) - F.col("_a"))
-    pivoted = (interp.groupBy(*gcols)
-               .agg(*[F.max(F.when(F.col("q") == nm, value_col)).alias(nm)
-                      for nm in names]))
-    cond = None
+    v = F.col(value).cast("double")
+    times = F.when(v.isNotNull(), F.col(weight) if weight else F.lit(1)).otherwise(0)
+    counted = df.groupBy(*gcols, v.alias("_v")).agg(F.sum(times).alias("_w"))
+    keyed = materialize(counted.repartitionByRange(*gcols, "_v").withColumn("_part", F.spark_partition_id()), "value_counts")
+    earlier = Window.partitionBy(*gcols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (keyed.groupBy("_part", *gcols).agg(F.sum("_w").alias("_sum"))
+             .select(F.col("_part").alias("_o_part"), *[F.col(c).alias(f"_o_{c}") for c in gcols],
+                     F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_off"),
+                     F.sum("_sum").over(Window.partitionBy(*gcols)).alias("n")))
+    same = F.col("_part") == F.col("_o_part")
     for c in gcols:
-        e = F.col(f"_g_{c}").eqNullSafe(F.col(c))
-        cond = e if cond is None else cond & e
-    return (groups.select(*[F.col(c).alias(f"_g_{c}") for c in gcols], "n")
-            .join(pivoted, cond, "left")
-            .select(*[F.col(f"_g_{c}").alias(c) for c in gcols], "n", *names))
+        same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    upto = F.col("_off") + F.sum("_w").over(Window.partitionBy("_part", *gcols).orderBy("_v"))
+    places = keyed.join(parts, same).withColumn("_to", upto)
+
+    def value_at(place: Column) -> Column:
+        """The value at a 1-based place of the sorted values."""
+        return F.max(F.when((place > F.col("_to") - F.col("_w")) & (place <= F.col("_to")), F.col("_v")))
+
+    steps = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    picked = places.groupBy(*gcols).agg(
+        F.max("n").alias("n"),
+        *[value_at(F.floor(h) + 1).alias(f"_a{i}") for i, h in enumerate(steps)],
+        *[value_at(F.least(F.floor(h) + 2, F.col("n"))).alias(f"_b{i}") for i, h in enumerate(steps)])
+    return picked.select(*gcols, "n", *[
+        (F.col(f"_a{i}") + (h - F.floor(h)) * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(name)
+        for i, (h, name) in enumerate(zip(steps, names))])
 
 
-def value_counts(df: DataFrame, col: str, value_name: str = "value") -> DataFrame:
+def value_counts(df: DataFrame, col: str, value_name: str = "value", weight: str | None = None) -> DataFrame:
     """Frequency of each non-NULL value; rank 1 is the most frequent.
 
+    A row counts ``weight`` times (a column; default once).
     Ties in frequency are ranked by ascending value, so ranks are distinct.
     """
     counts = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias(value_name))
-              .agg(F.count(F.lit(1)).alias("count")))
+              .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("count")))
     ranked = group_rank(counts, [], [F.col("count").desc(), F.col(value_name).asc()])
     return ranked.select(value_name, "count", F.col("rank").cast("int").alias("rank"))
 

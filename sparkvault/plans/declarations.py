@@ -73,6 +73,10 @@ MODEL = VaultModel(
     source=SOURCE,
 )
 
+#: Officials and their declarations alone.
+PEOPLE_MODEL = VaultModel(hubs=(PERSON, DECLARATION), satellites=MODEL.satellites[:2], links=MODEL.links[:1],
+                          order_cols=("income_id",), source=SOURCE)
+
 VAULT_TABLES = ("h_person", "h_declaration", "h_asset",
                 "l_person_declaration", "l_declaration_asset",
                 "s_person", "s_declaration", "s_asset_own_realty",
@@ -168,6 +172,22 @@ def household_combinations(feeds: dict[str, DataFrame], income_cols: Sequence[st
     return null_safe_merge(assets, incomes, JOIN_KEYS)
 
 
+def income_weights(feeds: dict[str, DataFrame], column: str) -> DataFrame:
+    """(``column``, weight): the wide table's income records, and in how many wide rows each group of them appears.
+
+    A household member has as many asset rows as its records in the three
+    feeds multiply to, and an income record repeats on all of its household's
+    asset rows.  So counts per key are enough, and the feeds are never joined row by row.
+    """
+    one_hot = [feeds[feed].select(*MEMBER_KEYS, *[F.lit(int(f == feed)).alias(f"_{f}") for f in ASSET_FEEDS]) for feed in ASSET_FEEDS]
+    records = [F.greatest(F.sum(f"_{f}"), F.lit(1)) for f in ASSET_FEEDS]
+    members = reduce(DataFrame.unionByName, one_hot).groupBy(*MEMBER_KEYS).agg(reduce(lambda a, b: a * b, records).alias("_rows"))
+    assets = members.groupBy(*[F.col(k).alias(f"_{k}") for k in JOIN_KEYS]).agg(F.sum("_rows").alias("_rows"))
+    incomes = feeds["incomes"].groupBy(*JOIN_KEYS, column).agg(F.count(F.lit(1)).alias("_n"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in JOIN_KEYS])
+    return incomes.join(assets, same, "left").select(column, (F.col("_n") * F.coalesce("_rows", F.lit(1))).alias("weight"))
+
+
 def published_by(feeds: dict[str, DataFrame], moment: dt.datetime,
                  inclusive: bool = True) -> dict[str, DataFrame]:
     """Only records published at (or, if not ``inclusive``, strictly before)
@@ -209,6 +229,18 @@ def build_vault(wide: DataFrame, load_date: dt.datetime = DEFAULT_LOAD_DATE,
     return V.build_tables(staged, MODEL, distinct_links)
 
 
+def people_vault(feeds: dict[str, DataFrame], load_date: dt.datetime = DEFAULT_LOAD_DATE) -> dict[str, DataFrame]:
+    """The vault's person and declaration tables, with NULL business keys.
+
+    They depend on a household's keys and income records only, so the asset
+    feeds give just their distinct keys.
+    """
+    columns = dict.fromkeys(c for c in PERSON_COLS + DECLARATION_COLS if c not in JOIN_KEYS)
+    rows = household_combinations(feeds, [*columns, "income_id"])
+    staged = V.stage(rows, PEOPLE_MODEL, load_date).withColumns({hub.key_col: F.lit(None).cast("string") for hub in PEOPLE_MODEL.hubs})
+    return V.build_tables(materialize(staged.select(*V.required_columns(PEOPLE_MODEL)), "people"), PEOPLE_MODEL)
+
+
 def build_vault_once(staged: DataFrame) -> dict[str, DataFrame]:
     """The ten vault tables for a job that writes them all.
 

@@ -18,9 +18,9 @@ from sparkvault.operators import profile as P
 from sparkvault.operators.consolidate import apply_labels, column_labels
 from sparkvault.operators.history import latest_version, validity_intervals as _intervals
 from sparkvault.plans import declarations as D
-from sparkvault.plans.warehouse import dashboard_mart
+from sparkvault.plans.warehouse import dashboard_mart, official_declarations
 from sparkvault.sources.feeds import (
-    ASSET_FEEDS, FEED_IDS, FEEDS, INCOME_MEASURES, JOIN_KEYS, read_feed, read_labels,
+    ASSET_FEEDS, FEED_IDS, FEEDS, INCOME_MEASURES, JOIN_KEYS, read_feed, read_feeds, read_labels,
 )
 
 
@@ -39,7 +39,7 @@ def feed_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_income_value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Frequency of each monthly official income in the wide table, ranked."""
-    return P.value_counts(D.wide_table(spark, root), "monthly_income_official")
+    return P.value_counts(D.income_weights(read_feeds(spark, root), "monthly_income_official"), "monthly_income_official", weight="weight")
 
 
 def wide_coverage_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -60,8 +60,8 @@ def wide_coverage_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def income_quartile_report(spark: SparkSession, root: str) -> DataFrame:
     """Low / medium / high monthly official income ranges at the quartiles."""
-    q = P.exact_quantiles(D.wide_table(spark, root), "monthly_income_official",
-                          [0.25, 0.5, 0.75], names=["q1", "q2", "q3"])
+    q = P.exact_quantiles(D.income_weights(read_feeds(spark, root), "monthly_income_official"), "monthly_income_official",
+                          [0.25, 0.5, 0.75], names=["q1", "q2", "q3"], weight="weight")
     return P.quartile_bands(q)
 
 
@@ -302,7 +302,7 @@ def year_over_year_income_change(spark: SparkSession, root: str) -> DataFrame:
 
 def income_band_counts(spark: SparkSession, root: str) -> DataFrame:
     """Officials per income band, ministry and year."""
-    mart = dashboard_mart(spark, root, publish=False)
+    mart = official_declarations(spark, root)
     return mart.groupBy("year", "ministry", "income_category").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("person_hash").alias("persons"))
 
@@ -331,7 +331,7 @@ def foreign_property_share(spark: SparkSession, root: str) -> DataFrame:
 
 def income_quartiles_by_ministry_year(spark: SparkSession, root: str) -> DataFrame:
     """Exact quartiles of monthly official income per ministry and year."""
-    mart = dashboard_mart(spark, root, publish=False)
+    mart = official_declarations(spark, root)
     q = P.exact_quantiles(mart, "income_official", [0.25, 0.5, 0.75],
                           ["ministry", "year"], ["q1", "median", "q3"])
     return q.select("ministry", "year", F.col("n").alias("incomes"), "q1", "median", "q3")
@@ -343,7 +343,7 @@ def top_earners_per_ministry(spark: SparkSession, root: str, k: int = 10) -> Dat
     The rank filter lets Spark keep at most ``k`` rows per group in each
     task before the shuffle, so a large ministry never moves whole.
     """
-    mart = dashboard_mart(spark, root, publish=False).where(F.col("income_official").isNotNull())
+    mart = official_declarations(spark, root).where(F.col("income_official").isNotNull())
     w = Window.partitionBy("ministry", "year").orderBy(
         F.col("income_official").desc(), "declaration_hash", "person_hash")
     return (mart.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -360,7 +360,7 @@ def income_bands_by_group(spark: SparkSession, root: str) -> DataFrame:
     Quartiles are exact (linear interpolation) and computed distributed.
     """
     from sparkvault.functions.expressions import income_band
-    mart = dashboard_mart(spark, root, publish=False)
+    mart = official_declarations(spark, root)
     groups = ["ministry", "year"]
     q = P.exact_quantiles(mart, "income_official", [0.25, 0.75], groups, ["q1", "q3"])
     cuts = q.select(*[F.col(c).alias(f"_q_{c}") for c in groups], "q1", "q3")

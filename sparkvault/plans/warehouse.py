@@ -130,14 +130,18 @@ def vault_tables(spark: SparkSession, root: str,
                  load_date: dt.datetime = DEFAULT_LOAD_DATE,
                  published_by: dt.datetime | None = None,
                  distinct_links: bool | None = None,
-                 reuse: bool = True, inclusive: bool = True) -> dict[str, DataFrame]:
+                 reuse: bool = True, inclusive: bool = True, key_texts: bool = True) -> dict[str, DataFrame]:
     """The ten vault tables of one load.
 
+    Without ``key_texts`` the long business keys are NULL, for marts that read only hashes.
+
     With ``reuse`` the staged rows are computed once and kept (written to
     the checkpoint folder when one is configured) for all ten tables.
     """
     staged = D.stage_for_vault(D.wide_table(spark, root, published_by, inclusive),
                                load_date)
+    if not key_texts:
+        staged = staged.withColumns({hub.key_col: F.lit(None).cast("string") for hub in D.MODEL.hubs})
     if reuse:
         staged = materialize(staged, "staged")
     return D.build_vault(None, staged=staged, distinct_links=distinct_links)
@@ -209,17 +213,22 @@ def dashboard_mart(spark: SparkSession, root: str,
     With ``publish`` the result is also registered as the session view
     ``dm_dashboard_main`` for dashboards and SQL users.
     """
-    mart = D.dashboard_mart(vault_tables(spark, root, load_date))
+    mart = D.dashboard_mart(vault_tables(spark, root, load_date, key_texts=False))
     if publish:
         mart.createOrReplaceTempView(D.MART_VIEW)
     return mart
 
 
+def official_declarations(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard mart without its asset columns, for reports on officials' incomes."""
+    return M.official_declarations(D.people_vault(read_feeds(spark, root))).drop("_copies")
+
+
 def point_in_time_mart(spark: SparkSession, root: str,
                        as_of: dt.datetime = dt.datetime(2022, 1, 1),
                        load_date: dt.datetime = DEFAULT_LOAD_DATE) -> DataFrame:
     """The mart from the feed records published at or before ``as_of``."""
-    return D.dashboard_mart(vault_tables(spark, root, load_date, published_by=as_of))
+    return D.dashboard_mart(vault_tables(spark, root, load_date, published_by=as_of, key_texts=False))
 
 
 def declaration_asset_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -277,8 +286,8 @@ def refresh_serving_years(feeds: dict[str, DataFrame], arrived: dict[str, DataFr
                           load_date: dt.datetime = DEFAULT_LOAD_DATE) -> DataFrame:
     """Publish the years that newly ``arrived`` records concern; return the serving table.
 
-    ``feeds`` holds all records, the new ones included.  Every key of the
-    vault contains the declaration year, so a year's mart rows depend on that
+    ``feeds`` holds all records, the new ones included.  Declaration and asset
+    keys contain the year, and a person key is the person's attributes, so a year's mart rows depend on that
     year's records alone: only those are read and consolidated, and only
     their partitions of the table are replaced.  A NULL year is a year.
     """

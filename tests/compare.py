@@ -64,3 +64,8 @@ def assert_same_rows(spark_df, con, sql: str, columns_checked: bool = True) -> i
     for g, e in zip(got, expected):
         assert all(_close(a, b) for a, b in zip(g, e)), (g, e)
     return len(got)
+
+
+def rows_of(df) -> list[str]:
+    """All rows as sorted text, to compare small tables as multisets."""
+    return sorted(map(repr, df.collect()))

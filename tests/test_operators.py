@@ -13,14 +13,11 @@ from sparkvault.operators.consolidate import drop_columns, null_safe_merge
 from sparkvault.operators.history import latest_version, validity_intervals
 from sparkvault.plans import declarations as D
 from sparkvault.session import materialize
+from tests.compare import rows_of
 
 T0 = dt.datetime(2021, 1, 1)
 
 
-def assert_same(first, second):
-    assert sorted(map(repr, first.collect())) == sorted(map(repr, second.collect()))
-
-
 def test_null_safe_merge_many_to_many(spark):
     left = spark.createDataFrame([(1, None, "a"), (1, None, "b"), (2, "x", "c")],
                                  "k1 int, k2 string, l string")
@@ -167,8 +164,9 @@ def test_incremental_loads_equal_a_full_build(spark, request, tmp_path, folder):
         vault, full = I.incremental_vault(spark, target), D.build_vault(None, staged=staged)
         for name in ("l_person_declaration", "l_declaration_asset"):
             pairs = [v[name].select([c for c in v[name].columns if c.endswith("_hash")]) for v in (vault, full)]
-            assert_same(*pairs)
-        assert_same(*[D.dashboard_mart(v).drop("declaration_load_date") for v in (vault, full)])
+            assert rows_of(pairs[0]) == rows_of(pairs[1])
+        marts = [rows_of(D.dashboard_mart(v).drop("declaration_load_date")) for v in (vault, full)]
+        assert marts[0] == marts[1]
     assert I.load_new_records(feeds, target).count() == log.count()
 
 
@@ -239,3 +237,18 @@ def test_previous_in_group_matches_window_on_hot_group(spark):
     assert sorted(map(norm, got.collect())) == sorted(map(norm, exp.collect()))
 
 
+
+
+def test_a_frequent_value_does_not_gather_in_one_task(spark):
+    """Half of all rows have one value; weights stand for repeated rows."""
+    rnd = random.Random(5)
+    rows = [("a" if i % 3 else None, 7.0 if i % 2 else float(rnd.randint(0, 300)), rnd.randint(1, 4)) for i in range(6000)]
+    df = spark.createDataFrame(rows + [("empty", None, 3)], "g string, v double, n int").repartition(4)
+    found = {r["g"]: tuple(r)[1:] for r in P.exact_quantiles(df, "v", [0.25, 0.5, 0.9], ["g"], weight="n").collect()}
+    for group in ("a", None):
+        values = np.repeat([v for g, v, _ in rows if g == group], [n for g, _, n in rows if g == group])
+        assert found[group][0] == len(values)
+        np.testing.assert_allclose(found[group][1:], np.quantile(values, [0.25, 0.5, 0.9]))
+    assert found["empty"] == (0, None, None, None)
+    counts = {r["value"]: r["count"] for r in P.value_counts(df, "v", weight="n").collect()}
+    assert counts[7.0] == sum(n for _, v, n in rows if v == 7.0)
