@@ -25,6 +25,7 @@ from sparkvault.session import checkpoint_dir, materialize, work_tables_removed
 from sparkvault.sources import catalog as C
 from sparkvault.sources.csv import scan_csv_tokens, scan_feed, sink_csv
 from sparkvault.sources.feeds import ASSET_FEEDS, FEED_IDS, FEED_SCHEMAS, FEEDS, read_feeds
+from sparkvault.sources.versions import publish_together
 from sparkvault.spec import DEFAULT_LOAD_DATE
 
 SERVING_TABLE = "dm_dashboard_serving"
@@ -300,10 +301,18 @@ def refresh_serving_years(feeds: dict[str, DataFrame], arrived: dict[str, DataFr
             concerned = concerned | F.col("year").isNull()
         wide = D.consolidate_feeds({name: df.where(concerned) for name, df in feeds.items()})
         staged = materialize(D.stage_for_vault(wide, load_date), "staged")
-        C.replace_partitions(to_serving(D.dashboard_mart(D.build_vault(None, staged=staged))), table, "year")
+        C.replace_partitions(to_serving(D.dashboard_mart(D.build_vault(None, staged=staged))), table, "year", SERVING_ORDER[1:])
     return feeds["incomes"].sparkSession.table(table).select(*SERVING_COLUMNS)
 
 
+@work_tables_removed()
+def publish_warehouse(feeds: dict[str, DataFrame], folder: str, prefix: str = "", load_date: dt.datetime = DEFAULT_LOAD_DATE) -> str:
+    """Publish the vault and the mart over ``feeds`` together as one version; see ``sources.versions``."""
+    staged = materialize(D.stage_for_vault(D.consolidate_feeds(feeds), load_date), "staged")
+    vault = D.build_vault_once(staged)
+    return publish_together(vault | {D.MART_VIEW: D.dashboard_mart(vault)}, folder, prefix)
+
+
 # --- catalog load and the mart view -------------------------------------
 
 def _latest_sql(table: str, key: str) -> str:
