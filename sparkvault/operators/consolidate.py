@@ -41,6 +41,54 @@ def null_safe_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.select(*key_cols, *rest)
 
 
+def heavy_keys(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> tuple[dict[str, dict[int, int]], int]:
+    """Rows of each table per hash of ``keys``, for keys with more rows than a task should get, and that number.
+
+    A task's share is the largest table's rows by the number of shuffle
+    partitions, but at least a thousandth.  So there are few heavy keys, and one
+    pass with small sketches finds all of them; counts are close estimates.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    # Far more keys are tracked than can be heavy.
+    found = reduce(DataFrame.unionAll, [
+        df.agg(F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(xxhash64({', '.join(f'`{k}`' for k in keys)}), 1000, 8000)").alias("top"))
+        .select(F.lit(name), "rows", "top") for name, df in tables.items()]).collect()
+    share = max(1, max(rows for _, rows, _ in found) // min(1000, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    heavy = {key for _, _, top in found for key, n in top or () if n > share}
+    return {name: {key: n for key, n in top or () if key in heavy} for name, _, top in found}, share
+
+
+def merge_heavy(left: DataFrame, right: DataFrame, keys: Sequence[str], by: Sequence[str],
+                parts: Mapping[int, tuple[int, int]]) -> DataFrame:
+    """``null_safe_merge``, in which rows of heavy keys are dealt to a grid of tasks.
+
+    ``parts`` gives, for each heavy hash of the columns ``by`` (some of ``keys``), the
+    parts into which rows of ``left`` and of ``right`` are dealt.  Each pair of parts meets in
+    a task of its own.  Rows of heavy keys that the other side lacks are added afterwards.
+    """
+    if not parts:
+        return null_safe_merge(left, right, keys)
+    spark, place = left.sparkSession, F.xxhash64(*by)
+    grid = spark.createDataFrame([(key, *sides) for key, sides in parts.items()], "_key long, _left long, _right long")
+    heavy = place.isin(list(parts))
+    usual = null_safe_merge(left.where(~heavy), right.where(~heavy), keys)
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one part of its own side and in all parts of the other."""
+        return (df.join(F.broadcast(grid), place == F.col("_key")).drop("_key")
+                .withColumn(own, F.pmod(F.xxhash64(*df.columns), F.col(own)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))))
+
+    met = null_safe_merge(dealt(left, "_left", "_right"), dealt(right, "_right", "_left"), [*keys, "_left", "_right"], "inner")
+
+    def alone(df: DataFrame, other: DataFrame) -> DataFrame:
+        known = other.where(heavy).select(*keys).distinct()
+        return df.where(heavy).alias("_l").join(known.alias("_r"), _null_safe_on("_l", "_r", keys), "left_anti")
+
+    found = [usual, met.drop("_left", "_right"), alone(left, right), alone(right, left)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found).select(*usual.columns)
+
+
 def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop ``cols``; unlike ``DataFrame.drop`` a missing name is an error."""
     missing = [c for c in cols if c not in df.columns]

@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.operators import vault as V
-from sparkvault.operators.consolidate import drop_columns, null_safe_merge, rename_columns
+from sparkvault.operators.consolidate import drop_columns, heavy_keys, merge_heavy, null_safe_merge, rename_columns
 from sparkvault.operators.mart import dashboard_mart as _dashboard_mart
 from sparkvault.session import materialize
 from sparkvault.sources.catalog import run_concurrently
 from sparkvault.sources.feeds import (
-    ASSET_FEEDS, FEED_IDS, FEED_PREFIX, INCOME_MEASURES, JOIN_KEYS, MEMBER_KEYS,
+    ASSET_FEEDS, FEEDS, FEED_IDS, FEED_PREFIX, INCOME_MEASURES, JOIN_KEYS, MEMBER_KEYS,
     OBSOLETE_INCOME_COLUMNS, read_feeds,
 )
 from sparkvault.spec import (
@@ -131,20 +131,32 @@ def _feed_payload(df: DataFrame, feed: str, keys) -> DataFrame:
                      F.col("published_at").alias(f"{FEED_PREFIX[feed]}_published_at"))
 
 
+def _merge_feeds(feeds: dict[str, DataFrame], order: Sequence[str]) -> DataFrame:
+    """Merge feeds one after the other; households with very many records are split over several tasks."""
+    heavy, share = heavy_keys({feed: feeds[feed] for feed in order}, JOIN_KEYS)
+    merged, rows = None, {}
+    for feed in order:
+        keys = MEMBER_KEYS if feed in ASSET_FEEDS else JOIN_KEYS
+        part, own = _feed_payload(feeds[feed], feed, keys), heavy[feed]
+        if merged is None:
+            merged, rows = part, own
+            continue
+        both = rows.keys() | own.keys()
+        parts = {key: (1 + rows.get(key, 0) // share, 1 + own.get(key, 0) // share) for key in both}
+        merged = merge_heavy(merged, part, keys, JOIN_KEYS, parts)
+        # At most: all records of a household may be one member's.
+        rows = {key: max(rows.get(key, 0), 1) * max(own.get(key, 0), 1) for key in both}
+    return merged
+
+
 def merge_asset_feeds(feeds: dict[str, DataFrame], with_times: bool = False
                       ) -> DataFrame:
     """Owned x used x cars per household member (null-safe, many-to-many).
 
     Without ``with_times`` the publication times are left out.
     """
-    parts = {}
-    for feed in ("own_realty", "use_realty", "cars"):
-        part = _feed_payload(feeds[feed], feed, MEMBER_KEYS)
-        if not with_times:
-            part = part.drop(f"{FEED_PREFIX[feed]}_published_at")
-        parts[feed] = part
-    merged = null_safe_merge(parts["own_realty"], parts["use_realty"], MEMBER_KEYS)
-    return null_safe_merge(merged, parts["cars"], MEMBER_KEYS)
+    merged = _merge_feeds(feeds, ASSET_FEEDS)
+    return merged if with_times else merged.drop(*[f"{FEED_PREFIX[f]}_published_at" for f in ASSET_FEEDS])
 
 
 def consolidate_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -153,12 +165,10 @@ def consolidate_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
     Income joins on the five declaration keys (no ``family``), so it repeats
     on every member's rows.  Repeated records are kept.  The obsolete
     ``diff_monthly_income_*`` columns are dropped (missing ones are an
-    error).  One lazy plan: three shuffled joins and no materialisation.
+    error).  One plan: three shuffled joins and no materialisation.
     """
     incomes = drop_columns(feeds["incomes"], OBSOLETE_INCOME_COLUMNS)
-    assets = merge_asset_feeds(feeds, with_times=True)
-    income_part = _feed_payload(incomes, "incomes", JOIN_KEYS)
-    return null_safe_merge(assets, income_part, JOIN_KEYS)
+    return _merge_feeds(feeds | {"incomes": incomes}, FEEDS)
 
 
 def household_combinations(feeds: dict[str, DataFrame], income_cols: Sequence[str]) -> DataFrame:

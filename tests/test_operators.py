@@ -252,3 +252,35 @@ def test_a_frequent_value_does_not_gather_in_one_task(spark):
     assert found["empty"] == (0, None, None, None)
     counts = {r["value"]: r["count"] for r in P.value_counts(df, "v", weight="n").collect()}
     assert counts[7.0] == sum(n for _, v, n in rows if v == 7.0)
+
+
+def test_a_household_with_a_third_of_all_records_is_split(spark):
+    """Many records lack name and year; they match each other in every feed."""
+    from sparkvault.operators.consolidate import heavy_keys, merge_heavy
+    rnd = random.Random(11)
+
+    def records(n, column):
+        keys = [(None, "x") if i % 3 == 0 else (None, None) if i % 50 == 1 and column == "l" else (rnd.randint(0, 900), "x") for i in range(n)]
+        return spark.createDataFrame([(*k, i) for i, k in enumerate(keys)], f"k1 int, k2 string, {column} int").repartition(3)
+
+    left, right = records(3000, "l"), records(2400, "r")
+    found, share = heavy_keys({"l": left, "r": right}, ["k1", "k2"])
+    assert share == 3000 // 8 and all(max(n.values()) > 700 for n in found.values())
+    parts = {key: (1 + n // share, 1 + found["r"].get(key, 0) // share) for key, n in found["l"].items()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merged = materialize(merge_heavy(left, right, ["k1", "k2"], ["k1", "k2"], parts).withColumn("task", F.spark_partition_id()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert rows_of(merged.drop("task")) == rows_of(null_safe_merge(left, right, ["k1", "k2"]))
+    heavy = sorted(n for _, n in merged.where("k1 is null and l is not null and r is not null").groupBy("task").count().collect())
+    assert len(heavy) > 3 and heavy[-1] <= 4 * heavy[len(heavy) // 2]
+
+
+def test_rows_of_heavy_keys_that_match_nothing_are_kept(spark):
+    from sparkvault.operators.consolidate import merge_heavy
+    left = spark.createDataFrame([(1, "a", i) for i in range(5)] + [(2, "b", 9)], "k int, m string, l int")
+    right = spark.createDataFrame([(1, "c", i) for i in range(4)] + [(1, "a", 7)], "k int, m string, r int")
+    heavy = left.select(F.xxhash64("k")).first()[0]
+    merged = merge_heavy(left, right, ["k", "m"], ["k"], {heavy: (3, 2)})
+    assert rows_of(merged) == rows_of(null_safe_merge(left, right, ["k", "m"]))
