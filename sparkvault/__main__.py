@@ -13,11 +13,11 @@ import argparse
 import inspect
 import sys
 
-from sparkvault.plans import households, incremental, mart_changes, reports, warehouse
+from sparkvault.plans import households, incremental, mart_changes, positions, reports, running_profile, timeline, warehouse
 from sparkvault.session import build_session
 from sparkvault.streaming import jobs as streaming
 
-MODULES = (warehouse, reports, households, incremental, mart_changes, streaming)
+MODULES = (warehouse, reports, households, incremental, mart_changes, positions, running_profile, timeline, streaming)
 
 
 def jobs() -> dict:

@@ -99,3 +99,17 @@ def validity_intervals(sat: DataFrame, keys: Sequence[str], ts: str,
             .select(*base.columns, F.col(ts).alias(valid_from),
                     F.col("_e_end").alias(valid_to))
             .withColumn(current, F.col(valid_to).isNull()))
+
+
+def unchanged_periods(states: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str]) -> DataFrame:
+    """The longest periods in which none of ``values`` changes.
+
+    ``states`` has one row per key and moment at which something happened, with
+    the values from then on.  Neighbours with equal values (NULL equals
+    NULL) become one period.  Returns the keys, ``valid_from`` (included),
+    ``valid_to`` (excluded, NULL for the last period) and the values.
+    """
+    order = Window.partitionBy(*keys).orderBy(ts)
+    now, before = F.struct(*values), F.lag(F.struct(*values)).over(order)
+    starts = states.withColumn("_same", now.eqNullSafe(before)).where(~F.col("_same")).drop("_same")
+    return starts.select(*keys, F.col(ts).alias("valid_from"), F.lead(ts).over(order).alias("valid_to"), *values)
