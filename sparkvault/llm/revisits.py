@@ -65,7 +65,7 @@ def latest_responses(records: DataFrame) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give every revisit the body and current headers of the response it confirms.
 
-    ``records`` has record_id (unique), url, time, status, headers
+    ``records`` has record_id, url, time, status, headers
     (map of strings) and body; status 304 marks a revisit.  Each revisit
     takes the latest earlier full response (``CONFIRMABLE``) of the same
     canonical URL, if the validators agree: equal entity tags, or without them
@@ -74,7 +74,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     response_id and outcome: 'response' for all records but revisits, else
     'resolved', 'no_response', 'no_validator' or 'changed'; only resolved
     revisits get a body.  Rows with a NULL URL or time have no earlier response;
-    a NULL status counts as a full response.
+    a NULL status counts as a full response.  Repeated rows come back as often as
+    they are there.
     """
     rows = records.select("record_id", canonical_url(F.col("url")).alias("url"), "time", "status", "headers", "body",
                           F.coalesce(F.col("status") == 304, F.lit(False)).alias("is_revisit"))
@@ -82,7 +83,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     found = latest_responses(rows.where("url is not null and time is not null").where(F.col("is_revisit") | confirmable))
     old = rows.where(confirmable).select(F.col("record_id").alias("response_id"), F.col("headers").alias("old"), F.col("body").alias("old_body"))
     # Only revisits are joined; other records and their bodies stay where they are.
-    both = rows.where("is_revisit").join(found, "record_id", "left").join(old, "response_id", "left")
+    # A capture that is there twice is one record: its answer is found once and given to both rows.
+    both = (rows.where("is_revisit").join(found.dropDuplicates(["record_id"]), "record_id", "left")
+            .join(old.dropDuplicates(["response_id"]), "response_id", "left"))
     tag = lambda headers: F.regexp_replace(_header(headers, "etag"), "^W/", "")
     same_tag = tag("headers") == tag("old")
     same_time = _header("headers", "last-modified") == _header("old", "last-modified")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 
 import numpy as np
@@ -45,6 +46,14 @@ def place_loads(loads: Mapping[int, int], owners: np.ndarray, shards: int) -> li
     return placed
 
 
+def spread_step(size: int) -> int:
+    """A step that visits all ``size`` slots of a shard and puts neighbours far apart."""
+    step = max(1, min(round(size * 0.618), (1 << 62) // max(size, 1)))
+    while math.gcd(step, size) > 1:
+        step -= 1
+    return step
+
+
 def shard_rows(docs: DataFrame, shards: int = 24, key: str = "doc_id", text: str = "text", points: int = 128) -> DataFrame:
     """Add shard (0 to ``shards`` - 1) and slot (0, 1, ... within the shard).
 
@@ -53,7 +62,8 @@ def shard_rows(docs: DataFrame, shards: int = 24, key: str = "doc_id", text: str
     nodes sorts its own rows; only the number of rows per arc (``shards`` *
     ``points`` numbers) reaches the driver, which lets full arcs overflow
     clockwise.  Shards differ by one row at most.  Adding a shard moves the
-    rows of its arcs and what the new bounds push on.  Equal rows are
+    rows of its arcs and what the new bounds push on.  Equal rows have one place
+    but never neighbouring slots, unless a shard has only a few.  They are
     interchangeable; NULL keys and texts are hashed like others.  Columns named
     shard or slot are replaced.
     """
@@ -63,12 +73,19 @@ def shard_rows(docs: DataFrame, shards: int = 24, key: str = "doc_id", text: str
     def arc(hashes: pa.Array) -> pa.Array:
         return pa.array((np.searchsorted(places, hashes.to_numpy()) % len(places)).astype(np.int32))
 
-    docs = docs.drop("shard", "slot")
-    placed = docs.withColumn("_place", F.xxhash64(key, text)).withColumn("_arc", arc("_place"))
-    loads = {r[0]: r[1] for r in placed.groupBy("_arc").count().collect()}
-    plan = docs.sparkSession.createDataFrame(place_loads(loads, owners, shards), "_from_arc int, _first long, _last long, shard int, _slot long")
-    rank = F.row_number().over(Window.partitionBy("_arc").orderBy("_place", key)) - 1
-    return (placed.withColumn("_rank", rank)
-            .join(F.broadcast(plan), (F.col("_arc") == F.col("_from_arc")) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_last")))
-            .withColumn("slot", F.col("_slot") + F.col("_rank") - F.col("_first"))
-            .select(*docs.columns, "shard", "slot"))
+    # The row is one column, so its columns may have any names.
+    columns = [c for c in docs.columns if c not in ("shard", "slot")]
+    placed = (docs.select(F.struct(*columns).alias("row"), F.xxhash64(key, text).alias("place"), F.col(key).alias("key"))
+              .withColumn("arc", arc("place")))
+    loads = {r[0]: r[1] for r in placed.groupBy("arc").count().collect()}
+    plan = place_loads(loads, owners, shards)
+    sizes = Counter()
+    for _, first, last, shard, _ in plan:
+        sizes[shard] += last - first
+    ends = docs.sparkSession.createDataFrame([(*part, sizes[part[3]], spread_step(sizes[part[3]])) for part in plan],
+                                             "from_arc int, first long, last long, shard int, start long, size long, step long")
+    rank = F.row_number().over(Window.partitionBy("arc").orderBy("place", "key")) - 1
+    slot = F.pmod((F.col("start") + F.col("rank") - F.col("first")) * F.col("step"), F.col("size"))
+    return (placed.withColumn("rank", rank)
+            .join(F.broadcast(ends), (F.col("arc") == F.col("from_arc")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("last")))
+            .select("row.*", "shard", slot.alias("slot")))

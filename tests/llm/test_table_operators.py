@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -64,6 +65,17 @@ def test_shards_are_balanced_and_gapless(odd_docs):
     assert shard_rows(odd_docs.limit(0), 7).count() == 0
 
 
+def test_copies_of_a_row_are_kept_apart(spark):
+    """Every row is there three times, with columns named like those of the computation."""
+    docs = spark.range(3000).select(F.floor(F.col("id") / 3).alias("doc_id"), F.lit("t").alias("text"), *[F.lit(0).alias(c) for c in ("first", "_slot", "arc", "row")])
+    placed = shard_rows(docs, 5)
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    rows = {(r.shard, r.slot): r.doc_id for r in placed.collect()}
+    assert len(rows) == 3000 and {slot for _, slot in rows} == set(range(600))
+    assert not any(rows[shard, slot] == rows.get((shard, slot + 1)) for shard, slot in rows)
+    assert rows == {(r.shard, r.slot): r.doc_id for r in shard_rows(docs.repartition(7), 5).collect()}
+
+
 def test_overflow_moves_clockwise():
     _, owners = ring_points(3, 4)
     placed = place_loads({5: 9}, owners, 3)
@@ -161,6 +173,29 @@ def test_revisits_pass_over_errors_and_redirects(spark):
                    "moved": (301, None, None, "response"), "late": (200, "one", "page", "resolved")}
 
 
+def test_revisits_match_a_plain_search(spark):
+    """Random captures, made up for this test; some rows are repeated."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(400):
+        status = rng.choice([200, 304, 304, 503])
+        rows.append((f"r{i}", f"http://{rng.choice('abc')}.org/", dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i), status,
+                     {"etag": rng.choice("xy")} if rng.random() < 0.9 else {}, None if status == 304 else f"body {i}"))
+    rows += rng.sample(rows, 60)
+    expected = []
+    for name, url, time, status, headers, body in rows:
+        if status == 304:
+            old = max((r for r in rows if r[3] == 200 and r[1] == url and r[2] < time), key=lambda r: r[2], default=None)
+            tags = (headers.get("etag"), old and old[4].get("etag"))
+            outcome = "no_response" if old is None else "no_validator" if None in tags else "resolved" if tags[0] == tags[1] else "changed"
+            expected.append((name, old and old[0], outcome, old[5] if outcome == "resolved" else None))
+        else:
+            expected.append((name, None, "response", body))
+    df = spark.createDataFrame(rows, "record_id string, url string, time timestamp, status int, headers map<string,string>, body string")
+    got = resolve_revisits(df.repartition(5)).select("record_id", "response_id", "outcome", "body").collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected))
+
+
 def test_revisits_across_partitions(spark):
     """One URL holds all captures, dealt to many ranges."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -180,7 +215,11 @@ def test_pipeline_stages(spark, small_root):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, small_root).columns == docs.columns, name
         assert stage(spark, docs.limit(0), small_root).count() == 0, name
+    assert corpus_pipeline.sharded(spark, docs.limit(0), small_root).count() == 0
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1234")
     out = corpus_pipeline.run(spark, small_root)
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "1234"
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert out.columns == [*docs.columns, "shard", "slot"]
     assert 0 < out.select("doc_id").distinct().count() <= docs.count()
     assert max(Counter(r.doc_id for r in out.collect()).values()) <= 3
