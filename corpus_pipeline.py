@@ -19,7 +19,10 @@ from sparkvault.session import materialize
 
 
 def text_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in batches of 500: whole texts are far longer than the rows Spark's default is for."""
+    """Hand texts to Python in batches of 500: whole texts are far longer than the rows Spark's default is for.
+
+    A stage's rows are computed after it returns, so the setting stays; ``run`` restores it at the end.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
 
 
@@ -66,7 +69,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
-    docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    docs, setting = read(spark, sf_dir, "documents"), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+    finally:
+        spark.conf.set(setting, before)
     return docs
