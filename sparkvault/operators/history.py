@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,3 +114,16 @@ def unchanged_periods(states: DataFrame, keys: Sequence[str], ts: str, values: S
     now, before = F.struct(*values), F.lag(F.struct(*values)).over(order)
     starts = states.withColumn("_same", now.eqNullSafe(before)).where(~F.col("_same")).drop("_same")
     return starts.select(*keys, F.col(ts).alias("valid_from"), F.lead(ts).over(order).alias("valid_to"), *values)
+
+
+def at_moments(versions: DataFrame, key: str, moments: Mapping[int, dt.datetime], ts: str = "load_date") -> DataFrame:
+    """Each version once for every one of ``moments`` at which it is its key's latest; ``moment`` has the moment's number.
+
+    Tables brought to the same moments this way can be joined on key and
+    moment, so a state at many times needs no join by range.  A key has one version per ``ts``.
+    """
+    until = F.lead(ts).over(Window.partitionBy(key).orderBy(ts))
+    times = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(time).cast("timestamp_ntz").alias("time")) for n, time in moments.items()])
+    held = F.filter("_times", lambda m: (m["time"] >= F.col(ts)) & (F.col("_until").isNull() | (m["time"] < F.col("_until"))))
+    return (versions.withColumns({"_until": until, "_times": times}).withColumn("moment", F.explode(F.transform(held, lambda m: m["n"])))
+            .drop("_until", "_times"))
