@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 from collections.abc import Iterator
@@ -149,10 +150,24 @@ class PrefixCounter:
         return total[bounds[1:]] - total[bounds[:-1]]
 
 
+def check_definition(definition: str) -> None:
+    """Raise an error for a tokenizer whose counts can't be added up from pieces of a text.
+
+    That needs byte-level pieces of the text as it stands: no normaliser, and no
+    space put before a text.
+    """
+    parts = json.loads(definition)
+    steps = parts["pre_tokenizer"] or {}
+    if parts["normalizer"] is not None or steps.get("type") != "ByteLevel" or steps["add_prefix_space"] or not steps.get("use_regex", True):
+        raise ValueError("token counts need a byte-level tokenizer without normalizer or added prefix space")
+
+
 def _definition(spark: SparkSession, path: str):
     """The tokenizer file's text, read once and sent to every executor."""
     with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
+        definition = file.read()
+    check_definition(definition)
+    return spark.sparkContext.broadcast(definition)
 
 
 def token_count(spark: SparkSession, text: Column, path: str) -> Column:
