@@ -95,7 +95,8 @@ def drop_common_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     for batch in range(batches):
         own = found.where(F.pmod(F.xxhash64("_key", "_text"), F.lit(batches)) == batch)
         runs.add(own.select("_key", "_text", "line").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("docs")))
-    common = runs.totals().where(F.col("docs") >= enough).select("line")
+    # Stored, so that the join can split a line that very many documents share.
+    common = materialize(runs.totals().where(F.col("docs") >= enough).select("line"), "common_lines")
     dropped = (found.join(common, "line").groupBy("_key", "_text").agg(F.collect_set("position").alias("_dropped"))
                .withColumnsRenamed({"_key": "_of_key", "_text": "_of_text"}))
     kept = (docs.select("*", *row).join(dropped, F.col("_key").eqNullSafe(F.col("_of_key")) & (F.col("_text") == F.col("_of_text")), "left")
