@@ -127,7 +127,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     links = connected_components(linked_fingerprints(distinct.select("print"), radius))
     rooted = (distinct.join(links, F.col("print") == F.col("node"), "left")
               .select("print", "first", F.coalesce("root", "print").alias("root")))
-    chosen = rooted.groupBy("root").agg(F.min("first").alias("chosen"))
+    # Stored, so that the join can split a group with very many fingerprints.
+    chosen = materialize(rooted.groupBy("root").agg(F.min("first").alias("chosen")), "keepers")
     found = rooted.join(chosen, "root").select(F.col("print").alias("same"), "chosen")
     return (prints.join(found, F.col("print") == F.col("same"))
             .select(F.col("key").alias(key), "text_hash", "print", F.col("chosen.key").alias("component_id"),
