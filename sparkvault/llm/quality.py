@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkvault.llm.words import RollingHash, mix, slices, split_words, sum_by_document, utf8
+from sparkvault.session import materialize
 
 #: Bytes in the character n-grams.
 WIDTHS = (3, 4)
@@ -59,11 +60,15 @@ def bucket_counts(text: Column, size: int) -> Column:
 
 
 def fit(examples: DataFrame, text: str = "text", label: str = "label", size: int = 1 << 18,
-        width: int = 16, epochs: int = 8, rate: float = 0.5, seed: int = 7) -> np.ndarray:
+        width: int = 16, epochs: int = 8, rate: float = 0.5, seed: int = 7,
+        most_features: int = 1 << 25) -> np.ndarray:
     """Learn from (text, 0 or 1) rows; returns one number per feature bucket.
 
-    ``examples`` must be a bounded sample: their features come to the driver,
-    about 40 KB for a document of 3,000 characters.  Every bucket has a
+    ``examples`` must be a bounded number of rows.  Their features come to the
+    driver, eight bytes each and about 40 KB for a document of 3,000
+    characters.  If there are more than ``most_features``, as in a sample of
+    books, it learns from as many texts, in the order of their hashes, as
+    stay within that number.  Every bucket has a
     vector of ``width`` numbers; a document is the mean of its features'
     vectors, and a softmax layer on it gives the two classes'
     probabilities.  Vectors and layer are trained by stochastic gradient
@@ -71,8 +76,13 @@ def fit(examples: DataFrame, text: str = "text", label: str = "label", size: int
     vector is folded into its share of the difference between the
     classes.  Without examples every text scores 0.5.
     """
-    rows = examples.select(bucket_counts(F.col(text), size).alias("x"), F.col(label).cast("int").alias("y"),
-                           F.xxhash64(text).alias("key")).toArrow()
+    counted = materialize(examples.select(bucket_counts(F.col(text), size).alias("x"), F.col(label).cast("int").alias("y"),
+                                          F.xxhash64(text).alias("key")), "examples")
+    sizes = counted.select("key", F.size("x.ids").cast("long").alias("n")).toArrow().sort_by("key")
+    beyond = np.flatnonzero(np.cumsum(sizes["n"].to_numpy()) > most_features)
+    if len(beyond):
+        counted = counted.where(F.col("key") < sizes["key"][beyond[0]].as_py())
+    rows = counted.toArrow()
     x = rows["x"].combine_chunks()
     ids, shares = (x.field(i).flatten().to_numpy(zero_copy_only=False) for i in (0, 1))
     bounds = np.concatenate([[0], np.cumsum(x.field(0).value_lengths().to_numpy(zero_copy_only=False))]).astype(int)
@@ -126,8 +136,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, label: str = "quality",
     """Fit on a sample of labelled documents and broadcast the result.
 
     The sample is the ``training_rows`` documents with the smallest hashes
-    among those labelled and outside fold ``held_out``; that bound keeps the
-    driver's share fixed.  Repeated labels of a document count as the lowest.
+    among those labelled and outside fold ``held_out``; that bound, and the
+    one on features in ``fit``, keep the driver's share fixed.  Repeated labels of a document count as the lowest.
     """
     sample = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull() & (fold(F.col(key)) != held_out))
               .groupBy(F.col(key).alias("key")).agg(F.min(label).alias("label"))

@@ -15,7 +15,7 @@ from sparkvault.llm import jobs
 from sparkvault.llm.decontamination import covered_words, find_passages
 from sparkvault.llm.interpolation import STEPS, learn_mixture, score_documents
 from sparkvault.llm.lines import drop_common_lines
-from sparkvault.llm.quality import quality, train_on_labels
+from sparkvault.llm.quality import bucket_counts, fit, quality, train_on_labels
 from sparkvault.llm.simhash import keep_one_of_each, near_duplicates
 from sparkvault.llm.token_counts import PrefixCounter, first_tokens, prefix_counts, token_count, truncated
 from tests.llm.conftest import SHARED, made_up_texts
@@ -178,6 +178,15 @@ def test_quality_of_odd_texts(spark, odd_docs):
     assert {s for _, s in odd_docs.select("text", quality(F.col("text"), none)).collect()} == {0.5}
 
 
+def test_learning_stays_within_its_number_of_features(spark):
+    texts = spark.createDataFrame([(f"{'good' if i % 2 else 'bad'} text {i} " * (i + 1), i % 2) for i in range(40)], "text string, label int")
+    order = texts.orderBy(F.xxhash64("text")).select("text", F.size(bucket_counts(F.col("text"), 1 << 12)["ids"])).collect()
+    first = texts.where(F.col("text").isin([t for t, _ in order[:15]]))
+    limit = sum(n for _, n in order[:15])
+    assert np.array_equal(fit(texts, size=1 << 12, most_features=limit), fit(first, size=1 << 12))
+    assert not np.array_equal(fit(texts, size=1 << 12), fit(first, size=1 << 12))
+
+
 def test_empty_tables(spark, odd_docs, tokenizer_file):
     docs = odd_docs.limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
