@@ -284,3 +284,31 @@ def test_rows_of_heavy_keys_that_match_nothing_are_kept(spark):
     heavy = left.select(F.xxhash64("k")).first()[0]
     merged = merge_heavy(left, right, ["k", "m"], ["k"], {heavy: (3, 2)})
     assert rows_of(merged) == rows_of(null_safe_merge(left, right, ["k", "m"]))
+
+
+def test_tables_gathered_by_household_merge_as_one_after_the_other(spark):
+    """NULL keys and members match each other; the last table matches all members."""
+    from sparkvault.operators.consolidate import merge_gathered
+    rnd = random.Random(17)
+
+    def records(column, n, member=True):
+        rows = [(rnd.choice([None, 1, 2, 3, 4]), rnd.choice([None, "a", "b"]), i) for i in range(n)]
+        df = spark.createDataFrame(rows, f"k int, m string, {column} int")
+        return df if member else df.drop("m")
+
+    tables = {"x": records("x", 9), "y": records("y", 7), "z": records("z", 4, False).unionByName(spark.createDataFrame([(9, 9)], "k int, z int"))}
+    merged = merge_gathered(tables, ["k"], "m")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    expected = null_safe_merge(null_safe_merge(tables["x"], tables["y"], ["k", "m"]), tables["z"], ["k"])
+    assert rows_of(merged) == rows_of(expected.select(*merged.columns))
+
+
+def test_hashes_are_staged_as_bytes_and_returned_as_text(spark, small_root):
+    from sparkvault.operators import vault as V
+    wide = D.wide_table(spark, small_root, columns=D.VAULT_COLUMNS)
+    staged = D.stage_for_vault(wide)
+    assert {t for c, t in staged.dtypes if c.endswith("_hash")} == {"binary"}
+    assert "person_business_key" not in staged.columns
+    compact, plain = D.build_vault(None, staged=materialize(staged)), V.build_tables(D.stage_wide(wide), D.MODEL)
+    for name in ("h_declaration", "l_person_declaration"):
+        assert rows_of(compact[name]) == rows_of(plain[name])
