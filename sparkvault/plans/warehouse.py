@@ -586,5 +586,5 @@ def sink_csv_roundtrip(spark: SparkSession, root: str, target: str | None = None
     """
     target = target or f"{checkpoint_dir(spark)}/sparkvault/wide_csv"
     wide = D.wide_table(spark, root)
-    sink_csv(wide, target, sep=sep)
+    sink_csv(wide, target, sep=sep, compression="gzip")
     return scan_feed(spark, target, wide.schema, sep=sep)

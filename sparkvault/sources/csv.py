@@ -31,11 +31,13 @@ def _csv_options(sep: str, multiline: bool) -> dict:
     }
 
 
-def sink_csv(df: DataFrame, path: str, sep: str = ";", file_rows: int = 1_000_000) -> None:
+def sink_csv(df: DataFrame, path: str, sep: str = ";", file_rows: int = 1_000_000,
+             compression: str = "none") -> None:
     """Write ``df`` as headed delimited files, replacing whatever ``path`` held.
 
     Files hold at most ``file_rows`` rows: a file with line breaks inside its
-    fields is read back by one task.
+    fields is read back by one task.  For the same reason ``compression``, such as
+    'gzip', costs no parallel reading; it makes files several times smaller.
 
     No row-index column is written; white space is kept; NULL is an empty
     field; fields holding the separator, a quote or a line break are quoted.
@@ -45,6 +47,7 @@ def sink_csv(df: DataFrame, path: str, sep: str = ";", file_rows: int = 1_000_00
     opts.pop("mode")
     (df.write.mode("overwrite").options(**opts)
      .option("maxRecordsPerFile", str(file_rows)).option("quoteAll", "false").option("emptyValue", '""').option("nullValue", "")
+     .option("compression", compression)
      .csv(path))
 
 

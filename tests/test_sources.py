@@ -57,6 +57,20 @@ def test_sink_overwrites(spark, small_root):
     assert scan_feed(spark, path, cars.schema).count() == cars.count()
 
 
+def test_exported_wide_table_is_compressed(spark, small_root, tmp_path):
+    target = tmp_path / "wide"
+    assert W.sink_csv_roundtrip(spark, small_root, str(target)).count() == W.consolidate_feeds(spark, small_root).count()
+    files = list(target.glob("part-*"))
+    assert files and all(file.name.endswith(".csv.gz") for file in files)
+
+
+def test_mart_hashes_are_sorted_as_bytes_and_stored_as_text(spark, small_root):
+    mart = W.D.dashboard_mart(W.vault_tables(spark, small_root, as_bytes=True), as_bytes=True)
+    assert dict(mart.dtypes)["person_hash"] == "binary"
+    stored = dict(W.publish_serving(mart, "serving_of_bytes").dtypes)
+    assert stored["declaration_hash"] == stored["person_hash"] == "string"
+
+
 def test_refresh_if_nonempty_keeps_rows(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "year int, ministry string")
     assert C.refresh_if_nonempty(df, "refresh_test", ["year"])
