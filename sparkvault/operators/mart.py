@@ -122,10 +122,11 @@ def official_declarations(vault: Mapping[str, DataFrame]) -> DataFrame:
             .withColumn("income_category", income_band("income_official")))
 
 
-def dashboard_mart(vault: Mapping[str, DataFrame]) -> DataFrame:
+def dashboard_mart(vault: Mapping[str, DataFrame], as_bytes: bool = False) -> DataFrame:
     """One row per (declaration, person) link; see ``MART_COLUMNS``.
 
     Asset totals come last, as a left join by the partitioning that the rows have.
+    With ``as_bytes``, hashes stay as the vault has them, for jobs that shuffle the rows again.
     """
     zero, m = F.lit(0).cast(AREA_SUM), F.col("_copies")
     totals = declaration_asset_totals(vault).withColumnRenamed("declaration_hash", "_t_hash")
@@ -137,4 +138,4 @@ def dashboard_mart(vault: Mapping[str, DataFrame]) -> DataFrame:
                 "total_use_m2": F.coalesce("total_use_m2", zero).cast("double") * m,
                 "car_count": F.coalesce("car_count", F.lit(0)).cast("bigint")})
             .select(*MART_COLUMNS))
-    return hash_texts(mart)
+    return mart if as_bytes else hash_texts(mart)

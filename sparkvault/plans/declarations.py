@@ -281,9 +281,9 @@ def build_vault_once(staged: DataFrame) -> dict[str, DataFrame]:
     return V.build_tables(staged, MODEL, entities=dict(zip(entities, stored)))
 
 
-def dashboard_mart(vault: dict[str, DataFrame]) -> DataFrame:
+def dashboard_mart(vault: dict[str, DataFrame], as_bytes: bool = False) -> DataFrame:
     """The dashboard mart of a declarations vault."""
-    return _dashboard_mart(vault)
+    return _dashboard_mart(vault, as_bytes)
 
 
 def stage_person(wide: DataFrame, load_date: dt.datetime = DEFAULT_LOAD_DATE,

@@ -269,15 +269,18 @@ def to_serving(mart: DataFrame) -> DataFrame:
 
 
 def publish_serving(mart: DataFrame, table: str = SERVING_TABLE) -> DataFrame:
-    """Refresh the serving table from ``mart`` unless it is empty; return its rows."""
-    C.refresh_if_nonempty(to_serving(mart), table, SERVING_ORDER)
+    """Refresh the serving table from ``mart`` unless it is empty; return its rows.
+
+    Hashes that ``mart`` has as bytes become text after sorting.
+    """
+    C.refresh_if_nonempty(hash_texts(C.write_sorted(to_serving(mart), SERVING_ORDER)), table)
     return mart.sparkSession.table(table)
 
 
 @work_tables_removed()
 def serving_mart(spark: SparkSession, root: str, table: str = SERVING_TABLE) -> DataFrame:
     """Publish the mart to the serving table (kept when the mart is empty)."""
-    return publish_serving(dashboard_mart(spark, root, publish=False), table)
+    return publish_serving(D.dashboard_mart(vault_tables(spark, root, as_bytes=True), as_bytes=True), table)
 
 
 @work_tables_removed()
