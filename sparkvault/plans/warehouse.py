@@ -327,6 +327,12 @@ def _area_sql(c: str) -> str:
             f"THEN try_cast({c} AS decimal(18,4)) END, CAST(0 AS decimal(18,4)))")
 
 
+def _bytes_sql(table: str, prefix: str) -> str:
+    """Rows of a saved vault table with hub hashes as bytes, which take half the space in a shuffle."""
+    hubs = [hub.hash_col for hub in D.MODEL.hubs if hub.name in table.split("_")]
+    return f"(SELECT * EXCEPT ({', '.join(hubs)}), {', '.join(f'unhex({c}) AS {c}' for c in hubs)} FROM {prefix}{table})"
+
+
 def mart_view_sql(prefix: str = "") -> str:
     """Spark SQL of the dashboard mart over saved vault tables.
 
@@ -334,7 +340,7 @@ def mart_view_sql(prefix: str = "") -> str:
     several tasks and aggregated per declaration, latest versions by rank windows, multiplicity applied after
     the person join.
     """
-    t = {n: f"{prefix}{n}" for n in D.VAULT_TABLES}
+    t = {n: _bytes_sql(n, prefix) for n in D.VAULT_TABLES}
     return f"""
 WITH own AS {_latest_sql(t['s_asset_own_realty'], 'asset_hash')},
 use AS {_latest_sql(t['s_asset_use_realty'], 'asset_hash')},
@@ -387,8 +393,8 @@ grouped AS (
            sp.position, sp.gender, sp.married, sp.children, sd.monthly_income_official,
            sd.monthly_income_spouse, sd.monthly_income_child, sd.extra, sd.coef,
            d.load_date, tt.own_m2, tt.own_n, tt.foreign_n, tt.use_m2, tt.car_n)
-SELECT declaration_hash, person_hash, year, name, ministry, position, gender, married,
-       children, income_official, income_spouse, income_child,
+SELECT lower(hex(declaration_hash)) AS declaration_hash, lower(hex(person_hash)) AS person_hash,
+       year, name, ministry, position, gender, married, children, income_official, income_spouse, income_child,
        CAST(coalesce(own_m2, 0) AS double) * copies AS total_own_m2,
        CAST(coalesce(own_n, 0) * copies AS bigint) AS own_properties_count,
        CAST(coalesce(foreign_n, 0) AS bigint) AS foreign_properties,
