@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkvault.operators.vault import hash_text
+
 
 def declared_key(table: str, df: DataFrame) -> str:
     """The declared primary key column of a vault table.
@@ -37,12 +39,12 @@ def check_primary_keys(vault: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for table, df in vault.items():
         key = declared_key(table, df)
-        parts.append(df.where(F.col(key).isNotNull())
-                     .groupBy(F.col(key).alias("key_value"))
-                     .agg(F.count(F.lit(1)).alias("copies"))
-                     .where(F.col("copies") > 1)
-                     .select(F.lit(table).alias("table_name"),
-                             F.lit(key).alias("key_column"), "key_value", "copies"))
+        counted = (df.where(F.col(key).isNotNull())
+                   .groupBy(F.col(key).alias("key_value"))
+                   .agg(F.count(F.lit(1)).alias("copies"))
+                   .where(F.col("copies") > 1))
+        parts.append(counted.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
+                                    hash_text(counted, "key_value"), "copies"))
     return _union(parts)
 
 
@@ -74,7 +76,7 @@ def check_foreign_keys(vault: Mapping[str, DataFrame]) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("rows")))
         parts.append(counted.join(keys, F.col("key_value") == F.col("_hub_key"), "left_anti")
                      .select(F.lit(table).alias("table_name"),
-                             F.lit(col).alias("column_name"), "key_value", "rows"))
+                             F.lit(col).alias("column_name"), hash_text(counted, "key_value"), "rows"))
     return _union(parts)
 
 

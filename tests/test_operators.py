@@ -312,3 +312,14 @@ def test_hashes_are_staged_as_bytes_and_returned_as_text(spark, small_root):
     compact, plain = D.build_vault(None, staged=materialize(staged)), V.build_tables(D.stage_wide(wide), D.MODEL)
     for name in ("h_declaration", "l_person_declaration"):
         assert rows_of(compact[name]) == rows_of(plain[name])
+
+
+def test_key_checks_report_byte_hashes_as_text(spark, small_root):
+    from sparkvault.operators import quality as Q
+    from sparkvault.plans import warehouse as W
+    for check in (Q.check_primary_keys, Q.check_foreign_keys):
+        found = []
+        for as_bytes in (False, True):
+            vault = W.vault_tables(spark, small_root, distinct_links=False, as_bytes=as_bytes)
+            found.append(rows_of(check(vault | {"h_person": vault["h_person"].limit(0)})))
+        assert found[0] and found[0] == found[1]
