@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from sparkvault.plans import warehouse as W
-from sparkvault.session import checkpoint_dir
+from sparkvault.session import SHUFFLES_REMOVED, checkpoint_dir, materialize, work_tables_removed
 
 
 def _session(master, warehouse):
@@ -28,3 +28,15 @@ def test_saved_vault_leaves_no_work_tables(spark, small_root):
     before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
     assert W.build_vault(spark, small_root).count() == 10
     assert set(os.listdir(folder)) <= before
+
+
+def test_shuffle_files_go_when_a_query_of_a_job_ends(spark):
+    """Otherwise those of all steps fill the disks until the driver collects garbage."""
+    def shuffles():
+        return spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses().size()
+
+    before, setting = shuffles(), spark.conf.get(SHUFFLES_REMOVED)
+    with work_tables_removed():
+        assert materialize(spark.range(100).repartition(3, "id")).count() == 100
+        assert shuffles() <= before
+    assert spark.conf.get(SHUFFLES_REMOVED) == setting
