@@ -443,7 +443,7 @@ def write_bucketed_vault(spark: SparkSession, root: str, buckets: int = 16,
     ``declaration_hash``; with equal bucket counts the latest-version
     windows and the declaration-keyed joins read co-partitioned files.
     """
-    tables = vault_tables(spark, root)
+    tables = D.build_vault_once(materialize(D.stage_for_vault(D.wide_table(spark, root, columns=D.VAULT_COLUMNS)), "staged"))
     for name in D.VAULT_TABLES:
         df = tables[name]
         key = ("declaration_hash" if name.startswith("l_")
