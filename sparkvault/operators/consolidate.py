@@ -41,18 +41,24 @@ def null_safe_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.select(*key_cols, *rest)
 
 
-def merge_gathered(tables: Mapping[str, DataFrame], by: Sequence[str], member: str) -> DataFrame:
+#: Rows that a task gathers at most, unless one key has more: few enough to sort in a task's memory.
+GATHERED_ROWS = 50_000
+
+
+def merge_gathered(tables: Mapping[str, DataFrame], by: Sequence[str], member: str, rows: int | None = None) -> DataFrame:
     """``null_safe_merge`` of all ``tables``, one after the other, with a single shuffle.
 
     Tables that have the column ``member`` match on ``by`` and ``member``, the others on ``by``
     alone.  All rows with equal ``by`` are gathered first, so they must fit a task, and have
-    few members; then every combination of matching rows is given out.
+    few members; then every combination of matching rows is given out.  ``rows``, the number of
+    all rows, sets the number of tasks, so that each can sort its rows in memory.
     Columns: ``by``, ``member``, then the other columns of each table.
     """
     with_member = [name for name, df in tables.items() if member in df.columns]
-    rows = [df.select(*by, F.struct(*[c for c in df.columns if c not in by]).alias(f"_{name}")) for name, df in tables.items()]
+    parts = [df.select(*by, F.struct(*[c for c in df.columns if c not in by]).alias(f"_{name}")) for name, df in tables.items()]
     # Lists made before the shuffle would take more space than the rows.
-    out = (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows).repartition(*by).groupBy(*by)
+    tasks = [] if rows is None else [1 + rows // GATHERED_ROWS]
+    out = (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).repartition(*tasks, *by).groupBy(*by)
            .agg(*[F.collect_list(f"_{name}").alias(f"_{name}") for name in tables]))
     members = F.array_distinct(F.concat(*[F.transform(f"_{name}", lambda row: row[member]) for name in with_member]))
     out = out.withColumn(member, F.explode_outer(members))
@@ -66,7 +72,12 @@ def merge_gathered(tables: Mapping[str, DataFrame], by: Sequence[str], member: s
 
 
 def heavy_keys(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> tuple[dict[str, dict[int, int]], int]:
-    """Rows of each table per hash of ``keys``, for keys with more rows than a task should get, and that number.
+    """Rows of each table per hash of ``keys``, for keys with more rows than a task should get, and that number."""
+    return count_keys(tables, keys)[:2]
+
+
+def count_keys(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> tuple[dict[str, dict[int, int]], int, int]:
+    """``heavy_keys``, and the number of all rows.
 
     A task's share is the largest table's rows by the number of shuffle
     partitions, but at least a thousandth.  So there are few heavy keys, and one
@@ -79,7 +90,7 @@ def heavy_keys(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> tuple[di
         .select(F.lit(name), "rows", "top") for name, df in tables.items()]).collect()
     share = max(1, max(rows for _, rows, _ in found) // min(1000, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     heavy = {key for _, _, top in found for key, n in top or () if n > share}
-    return {name: {key: n for key, n in top or () if key in heavy} for name, _, top in found}, share
+    return {name: {key: n for key, n in top or () if key in heavy} for name, _, top in found}, share, sum(rows for _, rows, _ in found)
 
 
 def merge_heavy(left: DataFrame, right: DataFrame, keys: Sequence[str], by: Sequence[str],

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.operators import vault as V
-from sparkvault.operators.consolidate import drop_columns, heavy_keys, merge_gathered, merge_heavy, null_safe_merge, rename_columns
+from sparkvault.operators.consolidate import count_keys, drop_columns, merge_gathered, merge_heavy, null_safe_merge, rename_columns
 from sparkvault.operators.mart import dashboard_mart as _dashboard_mart
 from sparkvault.session import materialize
 from sparkvault.sources.catalog import run_concurrently
@@ -138,14 +138,14 @@ def _feed_payload(df: DataFrame, feed: str, keys, columns: Sequence[str] | None
 
 def _merge_feeds(feeds: dict[str, DataFrame], order: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """Merge feeds: a household's records meet in one task, but those of households with very many in several."""
-    heavy, share = heavy_keys({feed: feeds[feed] for feed in order}, JOIN_KEYS)
+    heavy, share, rows = count_keys({feed: feeds[feed] for feed in order}, JOIN_KEYS)
     keys = {feed: MEMBER_KEYS if feed in ASSET_FEEDS else JOIN_KEYS for feed in order}
     parts = {feed: _feed_payload(feeds[feed], feed, keys[feed], columns) for feed in order}
     found = sorted(set().union(*heavy.values()))
     if not found:
-        return merge_gathered(parts, JOIN_KEYS, "family")
+        return merge_gathered(parts, JOIN_KEYS, "family", rows)
     is_heavy = F.xxhash64(*JOIN_KEYS).isin(found)
-    usual = merge_gathered({feed: df.where(~is_heavy) for feed, df in parts.items()}, JOIN_KEYS, "family")
+    usual = merge_gathered({feed: df.where(~is_heavy) for feed, df in parts.items()}, JOIN_KEYS, "family", rows)
     return usual.unionByName(_merge_heavy_feeds({feed: df.where(is_heavy) for feed, df in parts.items()}, keys, heavy, share))
 
 

@@ -303,6 +303,14 @@ def test_tables_gathered_by_household_merge_as_one_after_the_other(spark):
     assert rows_of(merged) == rows_of(expected.select(*merged.columns))
 
 
+def test_the_number_of_gathering_tasks_follows_the_rows(spark, small_root, monkeypatch):
+    from sparkvault.operators import consolidate
+    from sparkvault.sources.feeds import read_feeds
+    monkeypatch.setattr(consolidate, "GATHERED_ROWS", 100)
+    rows = sum(df.count() for df in read_feeds(spark, small_root).values())
+    assert D.wide_table(spark, small_root).rdd.getNumPartitions() == 1 + rows // 100
+
+
 def test_hashes_are_staged_as_bytes_and_returned_as_text(spark, small_root):
     from sparkvault.operators import vault as V
     wide = D.wide_table(spark, small_root, columns=D.VAULT_COLUMNS)
