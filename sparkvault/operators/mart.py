@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from sparkvault.functions.expressions import income_band, is_foreign, parse_area
 from sparkvault.operators.history import latest_version
 from sparkvault.operators.vault import hash_texts
+from sparkvault.session import materialize
 
 # Decimal type used to sum parsed areas before the final cast to double, so
 # sums do not depend on partitioning.
 AREA_SUM = "decimal(38,4)"
 # Tasks that share the links of one asset.
 SPREAD = 16
+# Assets whose totals every task can hold: about 20 MB.
+FEW_ASSETS = 100_000
 
 MART_COLUMNS = (
     "declaration_hash", "person_hash", "year", "name", "ministry", "position", "gender",
@@ -67,14 +70,22 @@ def declaration_asset_totals(vault: Mapping[str, DataFrame]) -> DataFrame:
 
     Owned area and owned count add up over link rows; foreign and car
     counts are distinct assets.  All flats of a year are one asset, so a few
-    assets hold a large share of the links.  Each asset's row is therefore
+    assets hold a large share of the links.  Up to ``FEW_ASSETS`` are sent to every
+    task, and links stay where they are, unless the session allows no broadcasts.  Otherwise each asset's row is
     repeated ``SPREAD`` times, and its links are dealt to the copies by
     declaration, so no task gets all links of an asset.
     """
-    links = (vault["l_declaration_asset"].groupBy("declaration_hash", "asset_hash").agg(F.count(F.lit(1)).alias("_links"))
-             .withColumn("_copy", F.pmod(F.xxhash64("declaration_hash"), F.lit(SPREAD)).cast("int")))
-    assets = asset_totals(vault).withColumn("_of", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    joined = links.join(assets, (F.col("asset_hash") == F.col("_ha_hash")) & (F.col("_copy") == F.col("_of")), "left")
+    links = vault["l_declaration_asset"].groupBy("declaration_hash", "asset_hash").agg(F.count(F.lit(1)).alias("_links"))
+    assets, same, few = asset_totals(vault), F.col("asset_hash") == F.col("_ha_hash"), False
+    if assets.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
+        assets = materialize(assets, "asset_totals")
+        few = assets.count() <= FEW_ASSETS
+    if few:
+        joined = links.join(F.broadcast(assets), same, "left")
+    else:
+        links = links.withColumn("_copy", F.pmod(F.xxhash64("declaration_hash"), F.lit(SPREAD)).cast("int"))
+        assets = assets.withColumn("_of", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        joined = links.join(assets, same & (F.col("_copy") == F.col("_of")), "left")
 
     def total(column: str) -> Column:
         return F.sum(F.coalesce(column, F.lit(0)) * F.col("_links"))

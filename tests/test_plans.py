@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from sparkvault.operators import mart as M
 from sparkvault.operators.mart import declaration_asset_totals
 from sparkvault.plans import declarations as D
 from sparkvault.plans import reports as R
@@ -90,3 +91,14 @@ def test_links_of_one_asset_are_spread_over_tasks(spark, small_root):
     joined = [line for line in plan.splitlines() if "SortMergeJoin [asset_hash" in line]
     assert len(joined) == 1 and "_copy" in joined[0]
     assert re.search(r"Exchange hashpartitioning\(asset_hash#\d+, _copy#\d+", plan)
+
+
+def test_few_assets_reach_links_without_a_shuffle(spark, small_root, monkeypatch):
+    vault = W.vault_tables(spark, small_root, as_bytes=True)
+    by_asset = r"hashpartitioning\(asset_hash#\d+, _copy#\d+"
+    few = declaration_asset_totals(vault)
+    assert not re.search(by_asset, _plan(few))
+    monkeypatch.setattr(M, "FEW_ASSETS", 0)
+    many = declaration_asset_totals(vault)
+    assert "_copy" in _plan(many)
+    assert sorted(map(repr, few.collect())) == sorted(map(repr, many.collect()))
