@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkvault.operators.vault import hash_texts
 from sparkvault.session import CODEC
 
 #: Bytes of a row group, the least that a lookup reads, and about how many rows have that size.
@@ -17,8 +18,9 @@ def store_for_lookup(df: DataFrame, path: str, keys: Sequence[str], group: int =
     """Replace ``path`` with ``df``, sorted by the first of ``keys`` and with a Bloom filter for each of them.
 
     A lookup by the first key skips row groups by their range of values, one by the other keys by the filters.
+    Hashes that ``df`` has as bytes become text after sorting.
     """
-    writer = df.repartitionByRange(keys[0]).sortWithinPartitions(keys[0]).write.mode("overwrite").options(compression=CODEC, **{"parquet.block.size": str(group)})
+    writer = hash_texts(df.repartitionByRange(keys[0]).sortWithinPartitions(keys[0])).write.mode("overwrite").options(compression=CODEC, **{"parquet.block.size": str(group)})
     for key in keys:
         writer = (writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
                   .option(f"parquet.bloom.filter.expected.ndv#{key}", str(GROUP_ROWS)))

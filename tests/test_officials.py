@@ -119,6 +119,13 @@ def test_lookups_skip_row_groups(spark, tmp_path):
         assert scan.metrics().apply("numOutputRows").value() < 100_000
 
 
+def test_stored_hashes_are_text(spark, tmp_path):
+    text = spark.range(100).select(F.sha2(F.col("id").cast("string"), 256).alias("a_hash"))
+    store_for_lookup(text.select(F.unhex("a_hash").alias("a_hash")), str(tmp_path / "stored"), ["a_hash"])
+    wanted = text.first()[0]
+    assert lookup(spark, str(tmp_path / "stored"), "a_hash", [wanted]).collect() == [(wanted,)]
+
+
 def test_malformed_records_are_set_aside(spark, tmp_path):
     """Each made-up record is either loaded or set aside with its text."""
     from pyspark.sql.types import _parse_datatype_string as schema
